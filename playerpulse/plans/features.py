@@ -16,7 +16,7 @@ Shape of the feature plan:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.timefn import whole_days
@@ -50,12 +50,17 @@ def feature_columns(actions: list[str]) -> list[str]:
     return FEATURE_HEAD + pivot_columns(actions) + FEATURE_TAIL
 
 
-def player_base(plays: DataFrame, wallet: DataFrame, actions: list[str] | None = None) -> DataFrame:
-    """Feature columns that need no table-wide statistic beyond the latest play."""
+def player_base(plays: DataFrame, wallet: DataFrame, actions: list[str] | None = None,
+                as_of: Column | None = None) -> DataFrame:
+    """Feature columns that need no table-wide statistic beyond the as-of time.
+
+    ``as_of`` defaults to the latest play in ``plays``; recency is measured
+    to it.
+    """
     actions = list(actions) if actions is not None else wallet_actions(wallet)
     summary = player_summary(plays)
     joined = attach_wallet_totals(summary, wallet_pivot(wallet, actions))
-    days = whole_days(F.col("last_play_date"), as_of_time(plays))
+    days = whole_days(F.col("last_play_date"), as_of if as_of is not None else as_of_time(plays))
     joined = joined.withColumns({
         "days_since_last_play": days,
         "churned": churn_label(days),
