@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode whitespace; (?U) makes \s match tabs, spaces
-# and the other Unicode space characters, which Spark's trim() leaves alone.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# Characters with the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, en quad through hair space, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic
+# space. Spark's one-argument trim() removes only the space character.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# The same set as a DuckDB string expression, for reference SQL.
+UNICODE_WHITESPACE_SQL = " || ".join(f"chr({ord(ch)})" for ch in UNICODE_WHITESPACE)
 
 # Text that counts as a missing value in an uploaded CSV field, compared
 # exactly after quotes are removed.
@@ -25,8 +35,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove leading and trailing Unicode whitespace (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def clean_player_id(c: Column | str) -> Column:

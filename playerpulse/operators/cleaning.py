@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerpulse.functions.text import clean_game, clean_player_id
+from playerpulse.functions.text import UNICODE_WHITESPACE_SQL as WS, clean_game, clean_player_id
 
 PLAYS_COLUMNS = ["timestamp", "player_id", "stake", "prize", "ticket_status", "access_channel", "game"]
 WALLET_COLUMNS = ["timestamp", "channel", "player_id", "amount", "action"]
@@ -66,10 +66,10 @@ def clean_wallet(txns: DataFrame) -> DataFrame:
 CLEAN_PLAYS_SQL = r"""
 plays AS (
   SELECT event_time AS "timestamp",
-         NULLIF(regexp_replace(player_id, '^\s+|\s+$', '', 'g'), '') AS player_id,
+         NULLIF(trim(player_id, """ + WS + r"""), '') AS player_id,
          stake, prize, ticket_status, access_channel,
          CASE WHEN game IS NULL OR game = '' THEN 'NAN'
-              ELSE upper(regexp_replace(game, '^\s+|\s+$', '', 'g')) END AS game
+              ELSE upper(trim(game, """ + WS + r""")) END AS game
   FROM game_tickets
   WHERE event_time IS NOT NULL AND stake IS NOT NULL AND prize IS NOT NULL
     AND ticket_status IS NOT NULL AND access_channel IS NOT NULL
@@ -79,7 +79,7 @@ plays AS (
 CLEAN_WALLET_SQL = r"""
 wallet AS (
   SELECT event_time AS "timestamp", channel,
-         NULLIF(regexp_replace(player_id, '^\s+|\s+$', '', 'g'), '') AS player_id,
+         NULLIF(trim(player_id, """ + WS + r"""), '') AS player_id,
          amount, action
   FROM wallet_txns
   WHERE event_time IS NOT NULL AND channel IS NOT NULL AND amount IS NOT NULL AND action IS NOT NULL

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerpulse.functions.text import strip_whitespace
+from playerpulse.functions.text import UNICODE_WHITESPACE_SQL as WS, strip_whitespace
 from playerpulse.operators.activity import MONEY_SUM, known_players
 from playerpulse.operators.cleaning import CLEAN_PLAYS_SQL, CLEAN_WALLET_SQL
 
@@ -68,7 +68,7 @@ def wallet_pivot_sql(actions: list[str]) -> str:
         for a in actions)
     counts = ", ".join(f"count(*) FILTER (WHERE a = '{a}') AS txn_count_{a}" for a in actions)
     return ("WITH " + CLEAN_WALLET_SQL + """,
-w AS (SELECT *, lower(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) AS a FROM wallet WHERE player_id IS NOT NULL)
+w AS (SELECT *, lower(trim(action, """ + WS + """)) AS a FROM wallet WHERE player_id IS NOT NULL)
 SELECT player_id, """ + sums + ", " + counts + " FROM w GROUP BY player_id")
 
 
@@ -78,7 +78,7 @@ EXPORT_ACTIONS = ["bonus", "deposit", "reversal", "withdrawal"]
 WALLET_PIVOT_SQL = wallet_pivot_sql(EXPORT_ACTIONS)
 
 PLAYER_WALLET_TOTALS_SQL = ("WITH " + CLEAN_PLAYS_SQL + ",\n" + CLEAN_WALLET_SQL + """,
-w AS (SELECT *, lower(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) AS a FROM wallet WHERE player_id IS NOT NULL),
+w AS (SELECT *, lower(trim(action, """ + WS + """)) AS a FROM wallet WHERE player_id IS NOT NULL),
 piv AS (SELECT player_id, """ + ", ".join(
     [f"sum(amount) FILTER (WHERE a = '{a}') AS s_{a}" for a in EXPORT_ACTIONS]
     + [f"count(*) FILTER (WHERE a = '{a}') AS c_{a}" for a in EXPORT_ACTIONS]) + """
