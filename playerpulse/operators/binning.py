@@ -183,6 +183,30 @@ def quantile_rule(values: DataFrame, column: str, q: int) -> BinRule:
     return rule_from_order_stats(n, q, stats)
 
 
+# Exact common type for binning several numeric columns together: whole
+# numbers and two-decimal money both fit without rounding.
+_COMMON_TYPE = "decimal(38,2)"
+
+
+def quantile_rules(values: DataFrame, columns: list[str], q: int) -> dict[str, BinRule]:
+    """Quantile rules for several columns at once, sharing the same few jobs.
+
+    The columns are stacked into (metric, value) rows and the order
+    statistics are found per metric in one grouped pass.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast(_COMMON_TYPE).alias("value"))
+                      for c in columns])
+    stacked = values.select(F.inline(cells))
+    found = grouped_order_statistics(stacked, ["metric"], "value", lambda n: wanted_ranks(n, q))
+    rules = {}
+    for c in columns:
+        n, stats = found.get((c,), (0, {}))
+        rule = rule_from_order_stats(n, q, stats)
+        thresholds = None if rule.thresholds is None else tuple(rule.thresholds)
+        rules[c] = BinRule(rule.k, thresholds)
+    return rules
+
+
 def quantile_bin_sql(values_sql: str, q: int, fallback: str, high_is_low: bool = False) -> str:
     """DuckDB query giving (player_id, bin) under the same rule, for testing.
 

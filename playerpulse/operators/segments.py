@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playerpulse.operators.binning import quantile_rule
+from playerpulse.operators.binning import BinRule, quantile_rule, quantile_rules
 
 # Bins per score and the score every player gets when the bins collapse.
 SCORE_BINS = 5
@@ -46,6 +46,27 @@ def score(values: DataFrame, column: str, reverse: bool = False,
     return ((F.lit(rule.k + 1) - b) if reverse else b).cast("int")
 
 
+def score_from_rule(rule: BinRule, column: str, reverse: bool = False,
+                    fallback: int = SCORE_FALLBACK) -> Column:
+    """Score column for an already computed quantile rule."""
+    b = rule.bin_column(F.col(column))
+    if b is None:
+        return F.lit(fallback).cast("int")
+    return ((F.lit(rule.k + 1) - b) if reverse else b).cast("int")
+
+
+def rfm_scores(players: DataFrame, recency_col: str = "days_since_last_play",
+               frequency_col: str = "num_plays", monetary_col: str = "net_revenue") -> dict[str, Column]:
+    """R_score, F_score and M_score columns, their thresholds found in one pass.
+
+    ``players`` is read a few times, so pass a materialised table.
+    """
+    rules = quantile_rules(players, [recency_col, frequency_col, monetary_col], SCORE_BINS)
+    return {"R_score": score_from_rule(rules[recency_col], recency_col, reverse=True),
+            "F_score": score_from_rule(rules[frequency_col], frequency_col),
+            "M_score": score_from_rule(rules[monetary_col], monetary_col)}
+
+
 def rfm_segment(r: Column, f: Column, m: Column) -> Column:
     """The first RFM rule that holds, as a segment name."""
     return (F.when((r >= 4) & (f >= 4) & (m >= 4), "Champions")
@@ -73,8 +94,5 @@ def with_rfm(players: DataFrame, recency_col: str = "days_since_last_play",
     ``players`` is read several times while thresholds are worked out, so
     pass a materialised table.
     """
-    r = score(players, recency_col, reverse=True)
-    f = score(players, frequency_col)
-    m = score(players, monetary_col)
-    out = players.withColumns({"R_score": r, "F_score": f, "M_score": m})
+    out = players.withColumns(rfm_scores(players, recency_col, frequency_col, monetary_col))
     return out.withColumn("RFM_Segment", rfm_segment(F.col("R_score"), F.col("F_score"), F.col("M_score")))

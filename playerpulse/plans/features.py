@@ -27,7 +27,7 @@ from playerpulse.operators.recency import (
     as_of_time, churn_label, churn_likelihood_columns, monetary_adjusted_column, recency_churn,
     revenue_metrics, with_revenue_metrics,
 )
-from playerpulse.operators.segments import rfm_segment, score, value_segment_column
+from playerpulse.operators.segments import rfm_scores, rfm_segment, score, value_segment_column
 from playerpulse.operators.wallet import attach_wallet_totals, pivot_columns, wallet_actions, wallet_pivot
 from playerpulse.session import materialize
 
@@ -88,13 +88,9 @@ def player_features(plays: DataFrame, wallet: DataFrame, actions: list[str] | No
         F.col("net_revenue"),
         F.lit(bounds["min_net"]).cast("decimal(29,2)"), F.lit(bounds["max_net"]).cast("decimal(29,2)"))
 
-    r = score(base, "days_since_last_play", reverse=True)
-    f = score(base, "num_plays")
-    m = score(base, "net_revenue")
-
     out = base.withColumns({
         **likelihood,
-        "R_score": r, "F_score": f, "M_score": m,
+        **rfm_scores(base),
         "Monetary_Adjusted": adjusted,
     }).withColumn("RFM_Segment", rfm_segment(F.col("R_score"), F.col("F_score"), F.col("M_score")))
     return out.select(*feature_columns(actions))
@@ -133,10 +129,8 @@ def rfm_table(plays: DataFrame) -> DataFrame:
 def rfm_segments(plays: DataFrame) -> DataFrame:
     """R, F and M scores per player and the RFM segment they fall into."""
     t = rfm_table(plays)
-    r = score(t, "days_since_last_play", reverse=True)
-    f = score(t, "num_plays")
-    m = score(t, "net_revenue")
-    out = t.select("player_id", r.alias("R_score"), f.alias("F_score"), m.alias("M_score"))
+    scores = rfm_scores(t)
+    out = t.select("player_id", *[scores[c].alias(c) for c in ("R_score", "F_score", "M_score")])
     return out.withColumn("RFM_Segment", rfm_segment(F.col("R_score"), F.col("F_score"), F.col("M_score")))
 
 

@@ -107,3 +107,35 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return os.fspath(path)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_packages(spark: SparkSession, *package_dirs: str) -> None:
+    """Make local Python packages importable on executors (like ``--py-files``).
+
+    Each package folder is zipped into the shared checkpoint folder and
+    added with ``addPyFile``; clusters that install the package on every
+    executor do not need this.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    for pkg in package_dirs:
+        pkg = os.path.abspath(pkg)
+        key = (id(sc), pkg)
+        if key in _SHIPPED:
+            continue
+        target = local_path(work_dir(spark, "code"))
+        os.makedirs(target, exist_ok=True)
+        archive = os.path.join(target, os.path.basename(pkg) + ".zip")
+        base = os.path.dirname(pkg)
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(pkg):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, base))
+        sc.addPyFile(archive)
+        _SHIPPED.add(key)

@@ -16,7 +16,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from playerpulse.session import build_session, ensure_checkpoint_dir
+from playerpulse.session import build_session, ensure_checkpoint_dir, ship_packages
 
 
 def data_root() -> str:
@@ -30,6 +30,7 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", "playerpulse-tests", shuffle_partitions=4)
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="playerpulse-test-"))
+    ship_packages(session, os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "playerpulse"))
     yield session
 
 
