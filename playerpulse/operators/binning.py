@@ -105,16 +105,16 @@ def grouped_order_statistics(values: DataFrame, group_cols: list[str], column: s
     non-null values, ranks counted in ascending order of ``column``.
     """
     counts = (values.where(F.col(column).isNotNull())
-              .groupBy(*group_cols, column).agg(F.count(F.lit(1)).alias("c"))).persist()
+              .groupBy(*group_cols, column).agg(F.count(F.lit(1)).alias("__count"))).persist()
     try:
         fractions = [j / RANGE_COUNT for j in range(1, RANGE_COUNT)]
         heads = (counts.groupBy(*group_cols)
-                 .agg(F.sum("c").alias("n"), F.percentile_approx(column, fractions, SPLIT_ACCURACY).alias("s"))
+                 .agg(F.sum("__count").alias("__n"), F.percentile_approx(column, fractions, SPLIT_ACCURACY).alias("__splits"))
                  .limit(MAX_GROUPS + 1).collect())
         if len(heads) > MAX_GROUPS:
             raise ValueError(f"more than {MAX_GROUPS} groups for order statistics")
-        groups = {tuple(h[g] for g in group_cols): (int(h["n"]), sorted(set(h["s"] or [])))
-                  for h in heads if h["n"]}
+        groups = {tuple(h[g] for g in group_cols): (int(h["__n"]), sorted(set(h["__splits"] or [])))
+                  for h in heads if h["__n"]}
         if not groups:
             return {}
 
@@ -125,13 +125,13 @@ def grouped_order_statistics(values: DataFrame, group_cols: list[str], column: s
                    if splits else F.lit(0))
             range_id = (F.when(_group_match(group_cols, key), rid) if range_id is None
                         else range_id.when(_group_match(group_cols, key), rid))
-        ranged = counts.withColumn("range_id", range_id)
+        ranged = counts.withColumn("__range", range_id)
 
         # Rows per (group, value range) -- bounded by groups x RANGE_COUNT -- give rank offsets.
-        totals = ranged.groupBy(*group_cols, "range_id").agg(F.sum("c").alias("t")).collect()
+        totals = ranged.groupBy(*group_cols, "__range").agg(F.sum("__count").alias("__total")).collect()
         per_group: dict[tuple, list] = {}
         for row in totals:
-            per_group.setdefault(tuple(row[g] for g in group_cols), []).append((row["range_id"], row["t"]))
+            per_group.setdefault(tuple(row[g] for g in group_cols), []).append((row["__range"], row["__total"]))
 
         local: dict[tuple, list[tuple[int, int]]] = {}
         for key, (n, _) in groups.items():
@@ -144,27 +144,27 @@ def grouped_order_statistics(values: DataFrame, group_cols: list[str], column: s
                         local.setdefault(key + (rid,), []).append((r, r - start))
                 start += total
 
-        w = (Window.partitionBy(*group_cols, "range_id").orderBy(column)
+        w = (Window.partitionBy(*group_cols, "__range").orderBy(column)
              .rowsBetween(Window.unboundedPreceding, 0))
         cond = None
         for key_rid, pairs in local.items():
-            match = _group_match(group_cols, key_rid[:-1]) & (F.col("range_id") == key_rid[-1])
-            c = match & F.col("range_id").isNotNull()
+            match = _group_match(group_cols, key_rid[:-1]) & (F.col("__range") == key_rid[-1])
+            c = match & F.col("__range").isNotNull()
             cond = c if cond is None else cond | c
         cum = (ranged.where(cond)
-               .withColumn("end", F.sum("c").over(w))
-               .withColumn("begin", F.col("end") - F.col("c")))
+               .withColumn("__end", F.sum("__count").over(w))
+               .withColumn("__begin", F.col("__end") - F.col("__count")))
         hit_cond = None
         for key_rid, pairs in local.items():
-            match = _group_match(group_cols, key_rid[:-1]) & (F.col("range_id") == key_rid[-1])
+            match = _group_match(group_cols, key_rid[:-1]) & (F.col("__range") == key_rid[-1])
             for _, lr in pairs:
-                c = match & (F.col("begin") <= lr) & (F.col("end") > lr)
+                c = match & (F.col("__begin") <= lr) & (F.col("__end") > lr)
                 hit_cond = c if hit_cond is None else hit_cond | c
         out = {key: (n, {}) for key, (n, _) in groups.items()}
-        for row in cum.where(hit_cond).select(*group_cols, "range_id", "begin", "end", column).collect():
+        for row in cum.where(hit_cond).select(*group_cols, "__range", "__begin", "__end", column).collect():
             key = tuple(row[g] for g in group_cols)
-            for r, lr in local.get(key + (row["range_id"],), []):
-                if row["begin"] <= lr < row["end"]:
+            for r, lr in local.get(key + (row["__range"],), []):
+                if row["__begin"] <= lr < row["__end"]:
                     out[key][1][r] = row[column]
         return out
     finally:
