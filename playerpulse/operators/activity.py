@@ -9,7 +9,7 @@ player, so they are filtered out here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerpulse.operators.cleaning import CLEAN_PLAYS_SQL
@@ -119,13 +119,18 @@ def reactivation_flag(plays: DataFrame) -> DataFrame:
 
 
 def player_summary(plays: DataFrame) -> DataFrame:
-    """All per-player play aggregates of the feature table in one plan.
-
-    Plays are pre-aggregated to one row per (player, date, game, channel)
-    -- a hot account collapses to a few thousand rows -- then moved once to
-    a player partitioning. The per-player, per-game and per-channel
-    roll-ups all read that one partitioning, so their joins need no
-    further shuffle.
+    """All per-player play aggregates of the feature table in one pass.
+
+    1. Plays are pre-aggregated to one row per (player, date, game,
+       channel); a hot account collapses to at most days x games x
+       channels rows before anything moves to a single task.
+    2. Those cells move once to a player partitioning.
+    3. Per-(player, game) and per-(player, channel) totals are unordered
+       windows on that partitioning -- no further shuffle -- and feed the
+       favourite game and channel.
+    4. One per-player aggregate finishes everything. Distinct dates, games
+       and channels are sets bounded by the calendar and the game and
+       channel lists, never by the number of plays.
     """
     cells = (known_players(plays)
              .groupBy("player_id", F.to_date("timestamp").alias("play_date"), "game", "access_channel")
@@ -136,40 +141,37 @@ def player_summary(plays: DataFrame) -> DataFrame:
                   F.max("timestamp").alias("last_ts"),
                   F.min(F.when(F.col("prize") > 0, F.col("timestamp"))).alias("win_ts"))
              .repartition("player_id"))
-
-    base = cells.groupBy("player_id").agg(
+    by_game = Window.partitionBy("player_id", "game")
+    by_channel = Window.partitionBy("player_id", "access_channel")
+    annotated = cells.select(
+        "*",
+        F.sum("n").over(by_game).alias("game_n"), F.min("first_ts").over(by_game).alias("game_first"),
+        F.sum("n").over(by_channel).alias("channel_n"), F.min("first_ts").over(by_channel).alias("channel_first"))
+    agg = annotated.groupBy("player_id").agg(
         F.min("first_ts").alias("first_play_date"),
         F.max("last_ts").alias("last_play_date"),
-        F.count_distinct("play_date").alias("total_days_active"),
+        F.size(F.collect_set("play_date")).cast("long").alias("total_days_active"),
         F.sum("n").alias("num_plays"),
         F.sum("stake").cast(MONEY_SUM).alias("total_stake"),
         F.sum("prize").cast(MONEY_SUM).alias("total_prize"),
+        F.size(F.collect_set("game")).cast("long").alias("distinct_games_played"),
+        F.min(F.struct((-F.col("game_n")).alias("neg_n"), F.col("game_first").alias("first_seen"),
+                       F.col("game").alias("value"))).alias("top_game"),
+        F.size(F.collect_set("access_channel")).cast("long").alias("channel_count"),
+        F.min(F.struct((-F.col("channel_n")).alias("neg_n"), F.col("channel_first").alias("first_seen"),
+                       F.col("access_channel").alias("value"))).alias("top_channel"),
         F.min("win_ts").alias("first_win_date"),
     )
-
-    def top(column: str, name: str, count_name: str, n_name: str | None) -> DataFrame:
-        per_value = cells.groupBy("player_id", column).agg(
-            F.sum("n").alias("n"), F.min("first_ts").alias("first_seen"))
-        best = per_value.groupBy("player_id").agg(
-            F.count(F.lit(1)).alias(count_name),
-            F.min(F.struct((-F.col("n")).alias("neg_n"), "first_seen",
-                           F.col(column).alias("value"))).alias("best"))
-        cols = ["player_id", count_name, F.col("best.value").alias(name)]
-        if n_name:
-            cols.append((-F.col("best.neg_n")).alias(n_name))
-        return best.select(*cols)
-
-    games = top("game", "most_played_game", "distinct_games_played", "most_played_game_count")
-    channels = top("access_channel", "most_used_channel", "channel_count", None)
-
-    joined = base.join(games, "player_id").join(channels, "player_id")
-    return joined.select(
+    return agg.select(
         "player_id", "first_play_date", "last_play_date", "total_days_active",
         "num_plays", "total_stake", "total_prize",
         (F.col("total_stake").cast("double") / F.col("num_plays")).alias("avg_stake"),
         (F.col("total_prize").cast("double") / F.col("num_plays")).alias("avg_prize"),
-        "distinct_games_played", "most_played_game", "most_played_game_count",
-        "most_used_channel", "channel_count", "first_win_date",
+        "distinct_games_played",
+        F.col("top_game.value").alias("most_played_game"),
+        (-F.col("top_game.neg_n")).alias("most_played_game_count"),
+        F.col("top_channel.value").alias("most_used_channel"),
+        "channel_count", "first_win_date",
         F.coalesce(F.col("last_play_date") > F.col("first_win_date"), F.lit(False)).alias("reactivated"),
     )
 
