@@ -20,6 +20,8 @@ HISTOGRAM_BINS = 30
 # Channels shown first in the hour-by-channel matrix, in this order; the
 # rest follow in ascending order.
 LEADING_CHANNELS = ("Web", "USSD")
+# Most distinct channels the hour-by-channel matrix accepts as columns.
+MAX_CHANNELS = 1000
 TOP_GAMES = 10
 PREVIEW_ROWS = 10
 # Relative standard deviation of the approximate distinct counts.
@@ -106,8 +108,10 @@ def hour_channel_matrix(plays: DataFrame) -> DataFrame:
     zero-filled matrix is one grouped pass per hour with a conditional
     count per channel, turned into rows with ``inline``; no cross join.
     """
-    channels = [r[0] for r in plays.select("access_channel").distinct().collect()]
-    ordered = channel_order(channels)
+    rows = plays.select("access_channel").distinct().limit(MAX_CHANNELS + 1).collect()
+    if len(rows) > MAX_CHANNELS:
+        raise ValueError(f"more than {MAX_CHANNELS} distinct access channels; the matrix would be unreadable")
+    ordered = channel_order([r[0] for r in rows])
     if not ordered:
         return plays.sparkSession.createDataFrame(
             [], "hour int, access_channel string, plays bigint, column_order int")

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from playerpulse.functions.timefn import whole_days
 from playerpulse.operators.binning import quantile_bin_sql
 from playerpulse.operators.cleaning import CLEAN_PLAYS_SQL
-from playerpulse.operators.activity import player_summary, player_spend
+from playerpulse.operators.activity import known_players, player_summary, player_spend
 from playerpulse.operators.recency import (
     as_of_time, churn_label, churn_likelihood_columns, monetary_adjusted_column, recency_churn,
-    revenue_metrics, with_revenue_metrics,
+    with_revenue_metrics,
 )
 from playerpulse.operators.segments import rfm_scores, rfm_segment, score, value_segment_column
 from playerpulse.operators.wallet import attach_wallet_totals, pivot_columns, wallet_actions, wallet_pivot
@@ -108,22 +108,29 @@ def frequency_score(plays: DataFrame) -> DataFrame:
     return spend.select("player_id", score(spend, "num_plays").alias("F_score"))
 
 
+def rfm_values(plays: DataFrame) -> DataFrame:
+    """Days idle, number of plays and net revenue per player, from one aggregate."""
+    agg = known_players(plays).groupBy("player_id").agg(
+        F.max("timestamp").alias("last_play_date"),
+        F.count(F.lit(1)).alias("num_plays"),
+        (F.sum("stake") - F.sum("prize")).cast("decimal(29,2)").alias("net_revenue"))
+    days = whole_days(F.col("last_play_date"), as_of_time(plays))
+    return agg.select("player_id", days.alias("days_since_last_play"), "num_plays", "net_revenue")
+
+
 def monetary_score(plays: DataFrame) -> DataFrame:
     """M_score per player: quantile bins of net revenue.
 
     The shift applied for ``Monetary_Adjusted`` moves every value by the
     same amount, so binning the unshifted net revenue gives the same bins.
     """
-    rev = materialize(revenue_metrics(plays).select("player_id", "net_revenue"))
+    rev = materialize(rfm_values(plays).select("player_id", "net_revenue"))
     return rev.select("player_id", score(rev, "net_revenue").alias("M_score"))
 
 
 def rfm_table(plays: DataFrame) -> DataFrame:
     """Days idle, plays and net revenue per player, materialised for scoring."""
-    rec = recency_churn(plays).select("player_id", "days_since_last_play")
-    rev = revenue_metrics(plays).select("player_id", "net_revenue")
-    spend = player_spend(plays).select("player_id", "num_plays")
-    return materialize(rec.join(spend, "player_id").join(rev, "player_id"))
+    return materialize(rfm_values(plays))
 
 
 def rfm_segments(plays: DataFrame) -> DataFrame:
@@ -136,7 +143,7 @@ def rfm_segments(plays: DataFrame) -> DataFrame:
 
 def value_segment(plays: DataFrame) -> DataFrame:
     """Value segment per player from quartile bins of net revenue."""
-    rev = materialize(revenue_metrics(plays).select("player_id", "net_revenue"))
+    rev = materialize(rfm_values(plays).select("player_id", "net_revenue"))
     return rev.select("player_id", value_segment_column(rev).alias("value_segment"))
 
 
