@@ -45,6 +45,8 @@ class BinRule:
 
     k: int
     thresholds: tuple | None
+    lowest: object = None
+    highest: object = None
 
     def bin_column(self, value: Column) -> Column | None:
         """1-based bin of ``value``; None when the fallback applies."""
@@ -79,10 +81,11 @@ def rule_from_order_stats(n: int, q: int, x: dict[int, object]) -> BinRule:
     def edges_equal(i: int, m: int) -> bool:
         return x[_positions(n, i, m)[0]] == x[_positions(n, i + 1, m)[1]]
 
+    lowest, highest = x[0], x[n - 1]
     k = sum(0 if edges_equal(i, q) else 1 for i in range(q))
     if k < 2 or any(edges_equal(i, k) for i in range(k)):
-        return BinRule(k, None)
-    return BinRule(k, tuple(x[_positions(n, i, k)[0]] for i in range(1, k)))
+        return BinRule(k, None, lowest, highest)
+    return BinRule(k, tuple(x[_positions(n, i, k)[0]] for i in range(1, k)), lowest, highest)
 
 
 # Most groups a grouped order-statistics query may have; groups are classes
@@ -201,9 +204,7 @@ def quantile_rules(values: DataFrame, columns: list[str], q: int) -> dict[str, B
     rules = {}
     for c in columns:
         n, stats = found.get((c,), (0, {}))
-        rule = rule_from_order_stats(n, q, stats)
-        thresholds = None if rule.thresholds is None else tuple(rule.thresholds)
-        rules[c] = BinRule(rule.k, thresholds)
+        rules[c] = rule_from_order_stats(n, q, stats)
     return rules
 
 

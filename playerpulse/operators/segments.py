@@ -55,13 +55,21 @@ def score_from_rule(rule: BinRule, column: str, reverse: bool = False,
     return ((F.lit(rule.k + 1) - b) if reverse else b).cast("int")
 
 
-def rfm_scores(players: DataFrame, recency_col: str = "days_since_last_play",
-               frequency_col: str = "num_plays", monetary_col: str = "net_revenue") -> dict[str, Column]:
-    """R_score, F_score and M_score columns, their thresholds found in one pass.
+def rfm_rules(players: DataFrame, recency_col: str = "days_since_last_play",
+              frequency_col: str = "num_plays", monetary_col: str = "net_revenue") -> dict[str, BinRule]:
+    """Quantile rules of the three RFM inputs, found together in one pass.
 
+    Each rule also carries the column's lowest and highest value.
     ``players`` is read a few times, so pass a materialised table.
     """
-    rules = quantile_rules(players, [recency_col, frequency_col, monetary_col], SCORE_BINS)
+    return quantile_rules(players, [recency_col, frequency_col, monetary_col], SCORE_BINS)
+
+
+def rfm_scores(players: DataFrame, recency_col: str = "days_since_last_play",
+               frequency_col: str = "num_plays", monetary_col: str = "net_revenue",
+               rules: dict[str, BinRule] | None = None) -> dict[str, Column]:
+    """R_score, F_score and M_score columns, their thresholds found in one pass."""
+    rules = rules or rfm_rules(players, recency_col, frequency_col, monetary_col)
     return {"R_score": score_from_rule(rules[recency_col], recency_col, reverse=True),
             "F_score": score_from_rule(rules[frequency_col], frequency_col),
             "M_score": score_from_rule(rules[monetary_col], monetary_col)}

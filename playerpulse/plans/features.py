@@ -27,7 +27,7 @@ from playerpulse.operators.recency import (
     as_of_time, churn_label, churn_likelihood_columns, monetary_adjusted_column, recency_churn,
     with_revenue_metrics,
 )
-from playerpulse.operators.segments import rfm_scores, rfm_segment, score, value_segment_column
+from playerpulse.operators.segments import rfm_rules, rfm_scores, rfm_segment, score, value_segment_column
 from playerpulse.operators.wallet import attach_wallet_totals, pivot_columns, wallet_actions, wallet_pivot
 from playerpulse.session import materialize
 
@@ -79,18 +79,18 @@ def player_features(plays: DataFrame, wallet: DataFrame, actions: list[str] | No
     actions = list(actions) if actions is not None else wallet_actions(wallet)
     base = materialize(player_base(plays, wallet, actions))
 
-    bounds = base.agg(F.max("days_since_last_play").alias("max_days"),
-                      F.min("net_revenue").alias("min_net"),
-                      F.max("net_revenue").alias("max_net")).first()
-    max_days = F.lit(bounds["max_days"] if bounds["max_days"] is not None else 0)
-    likelihood = churn_likelihood_columns(F.col("days_since_last_play"), max_days)
+    # The rules' order statistics include each column's extremes, so the
+    # most idle player and the net revenue bounds need no extra job.
+    rules = rfm_rules(base)
+    max_days = rules["days_since_last_play"].highest
+    likelihood = churn_likelihood_columns(F.col("days_since_last_play"), F.lit(max_days if max_days is not None else 0))
+    net = rules["net_revenue"]
     adjusted = monetary_adjusted_column(
-        F.col("net_revenue"),
-        F.lit(bounds["min_net"]).cast("decimal(29,2)"), F.lit(bounds["max_net"]).cast("decimal(29,2)"))
+        F.col("net_revenue"), F.lit(net.lowest).cast("decimal(29,2)"), F.lit(net.highest).cast("decimal(29,2)"))
 
     out = base.withColumns({
         **likelihood,
-        **rfm_scores(base),
+        **rfm_scores(base, rules=rules),
         "Monetary_Adjusted": adjusted,
     }).withColumn("RFM_Segment", rfm_segment(F.col("R_score"), F.col("F_score"), F.col("M_score")))
     return out.select(*feature_columns(actions))
