@@ -49,12 +49,11 @@ def wallet_amount_histogram(wallet: DataFrame, bins: int = HISTOGRAM_BINS) -> Da
     bin edge never drift into the neighbouring bin; the largest amount goes
     to the last bin, and a constant column is all in bin 1.
     """
-    bounds = wallet.agg(F.min("amount").alias("lo"), F.max("amount").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = wallet.agg(F.struct(F.min("amount").alias("lo"), F.max("amount").alias("hi"))).scalar()
     idx = F.when(F.col("hi_") == F.col("lo_"), F.lit(1)).otherwise(
         F.least(F.lit(bins), F.lit(1) + F.expr(f"((amount - lo_) * {bins}) div (hi_ - lo_)")))
-    binned = (wallet.select("amount").withColumns({"lo_": lo, "hi_": hi})
+    binned = (wallet.select("amount", bounds.alias("_bounds"))
+              .select("amount", F.col("_bounds.lo").alias("lo_"), F.col("_bounds.hi").alias("hi_"))
               .select(idx.cast("int").alias("bin"), "lo_", "hi_"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("txn_count"),
                                        F.first("lo_").alias("lo_"), F.first("hi_").alias("hi_"))
@@ -123,10 +122,14 @@ def hour_channel_matrix(plays: DataFrame) -> DataFrame:
 
 
 def channel_share(plays: DataFrame) -> DataFrame:
-    """Plays per access channel and their share of all plays."""
-    total = plays.agg(F.count(F.lit(1))).scalar()
-    return plays.groupBy("access_channel").agg(F.count(F.lit(1)).alias("plays")).withColumn(
-        "share", F.col("plays").cast("double") / total.cast("double"))
+    """Plays per access channel and their share of all plays.
+
+    The total is summed over the per-channel rows (one per channel), so
+    plays are scanned once.
+    """
+    counts = plays.groupBy("access_channel").agg(F.count(F.lit(1)).alias("plays"))
+    total = F.sum("plays").over(Window.partitionBy(F.lit(0)))
+    return counts.withColumn("share", F.col("plays").cast("double") / total.cast("double"))
 
 
 def _ranked(df: DataFrame, order: list, n: int) -> DataFrame:

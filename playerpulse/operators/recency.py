@@ -3,7 +3,9 @@
 Table-wide scalars (the latest play time, the most idle player, the lowest
 net revenue) are scalar subqueries: Spark computes each as a one-row
 aggregate with partial aggregation and inlines the value, so no join or
-broadcast of a growing table is involved.
+broadcast of a growing table is involved. A scalar is bound to a column
+once (``with_scalar``), since each appearance in a plan runs it again; a
+scalar over a per-player table reads that table from a checkpoint.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from playerpulse.functions.money import safe_ratio
 from playerpulse.functions.timefn import whole_days
 from playerpulse.operators.activity import MONEY_SUM, known_players
 from playerpulse.operators.cleaning import CLEAN_PLAYS_SQL
+from playerpulse.session import materialize
 
 # A player is churned when idle for more than this many whole days.
 CHURN_IDLE_DAYS = 7
@@ -29,6 +32,15 @@ def as_of_time(plays: DataFrame) -> Column:
     return plays.agg(F.max("timestamp")).scalar()
 
 
+def with_scalar(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Bind a scalar subquery to a column once.
+
+    A scalar subquery runs once for every place it appears in a plan, so
+    expressions that need it several times read this column instead.
+    """
+    return df.withColumn(name, value)
+
+
 def churn_label(days: Column) -> Column:
     return (days > CHURN_IDLE_DAYS).cast("int")
 
@@ -36,7 +48,8 @@ def churn_label(days: Column) -> Column:
 def recency_churn(plays: DataFrame) -> DataFrame:
     """Last play, whole days idle up to the latest play in the data, and the churn label."""
     last = known_players(plays).groupBy("player_id").agg(F.max("timestamp").alias("last_play_date"))
-    days = whole_days(F.col("last_play_date"), as_of_time(plays))
+    last = with_scalar(last, "_as_of", as_of_time(plays))
+    days = whole_days(F.col("last_play_date"), F.col("_as_of"))
     return last.select("player_id", "last_play_date", days.alias("days_since_last_play"),
                        churn_label(days).alias("churned"))
 
@@ -84,9 +97,9 @@ def churn_likelihood_columns(days: Column, max_days: Column) -> dict[str, Column
 
 def churn_likelihood(plays: DataFrame) -> DataFrame:
     """Rule-based churn likelihood score and flag per player."""
-    rec = recency_churn(plays)
-    max_days = rec.agg(F.max("days_since_last_play")).scalar()
-    cols = churn_likelihood_columns(F.col("days_since_last_play"), max_days)
+    rec = materialize(recency_churn(plays))
+    rec = with_scalar(rec, "_max_days", rec.agg(F.max("days_since_last_play")).scalar())
+    cols = churn_likelihood_columns(F.col("days_since_last_play"), F.col("_max_days"))
     return rec.select("player_id", cols["churn_likelihood_score"].alias("churn_likelihood_score"),
                       cols["likely_to_churn"].alias("likely_to_churn"))
 
@@ -99,11 +112,12 @@ def monetary_adjusted_column(net: Column, min_net: Column, max_net: Column) -> C
 
 def monetary_adjusted(plays: DataFrame) -> DataFrame:
     """Per player net revenue, shifted for scoring when needed."""
-    spend = known_players(plays).groupBy("player_id").agg(
-        (F.sum("stake") - F.sum("prize")).cast(NET_REVENUE_TYPE).alias("net_revenue"))
-    bounds = spend.agg(F.min("net_revenue"), F.max("net_revenue"))
-    lo, hi = bounds.select(F.col("min(net_revenue)")).scalar(), bounds.select(F.col("max(net_revenue)")).scalar()
-    return spend.select("player_id", monetary_adjusted_column(F.col("net_revenue"), lo, hi).alias("Monetary_Adjusted"))
+    spend = materialize(known_players(plays).groupBy("player_id").agg(
+        (F.sum("stake") - F.sum("prize")).cast(NET_REVENUE_TYPE).alias("net_revenue")))
+    bounds = spend.agg(F.struct(F.min("net_revenue").alias("lo"), F.max("net_revenue").alias("hi"))).scalar()
+    spend = with_scalar(spend, "_bounds", bounds)
+    adjusted = monetary_adjusted_column(F.col("net_revenue"), F.col("_bounds.lo"), F.col("_bounds.hi"))
+    return spend.select("player_id", adjusted.alias("Monetary_Adjusted"))
 
 
 def churned_player_value(plays: DataFrame) -> DataFrame:
@@ -119,7 +133,8 @@ def churned_player_value(plays: DataFrame) -> DataFrame:
         F.sum("stake").cast(MONEY_SUM).alias("total_stake"),
         F.sum("prize").cast(MONEY_SUM).alias("total_prize"),
     )
-    days = whole_days(F.col("last_play_date"), as_of_time(plays))
+    agg = with_scalar(agg, "_as_of", as_of_time(plays))
+    days = whole_days(F.col("last_play_date"), F.col("_as_of"))
     return agg.select(
         "player_id", "first_play_date", "last_play_date", "num_plays", "total_stake", "total_prize",
         days.alias("days_since_last_play"), churn_label(days).alias("churned"),

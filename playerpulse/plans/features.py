@@ -25,7 +25,7 @@ from playerpulse.operators.cleaning import CLEAN_PLAYS_SQL
 from playerpulse.operators.activity import known_players, player_summary, player_spend
 from playerpulse.operators.recency import (
     as_of_time, churn_label, churn_likelihood_columns, monetary_adjusted_column, recency_churn,
-    with_revenue_metrics,
+    with_revenue_metrics, with_scalar,
 )
 from playerpulse.operators.segments import rfm_rules, rfm_scores, rfm_segment, score, value_segment_column
 from playerpulse.operators.wallet import attach_wallet_totals, pivot_columns, wallet_actions, wallet_pivot
@@ -60,13 +60,14 @@ def player_base(plays: DataFrame, wallet: DataFrame, actions: list[str] | None =
     actions = list(actions) if actions is not None else wallet_actions(wallet)
     summary = player_summary(plays)
     joined = attach_wallet_totals(summary, wallet_pivot(wallet, actions))
-    days = whole_days(F.col("last_play_date"), as_of if as_of is not None else as_of_time(plays))
+    joined = with_scalar(joined, "_as_of", as_of if as_of is not None else as_of_time(plays))
+    days = whole_days(F.col("last_play_date"), F.col("_as_of"))
     joined = joined.withColumns({
         "days_since_last_play": days,
         "churned": churn_label(days),
         "Tenure_Days": whole_days(F.col("first_play_date"), F.col("last_play_date")),
     })
-    return with_revenue_metrics(joined)
+    return with_revenue_metrics(joined.drop("_as_of"))
 
 
 def player_features(plays: DataFrame, wallet: DataFrame, actions: list[str] | None = None) -> DataFrame:
@@ -114,7 +115,8 @@ def rfm_values(plays: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_play_date"),
         F.count(F.lit(1)).alias("num_plays"),
         (F.sum("stake") - F.sum("prize")).cast("decimal(29,2)").alias("net_revenue"))
-    days = whole_days(F.col("last_play_date"), as_of_time(plays))
+    agg = with_scalar(agg, "_as_of", as_of_time(plays))
+    days = whole_days(F.col("last_play_date"), F.col("_as_of"))
     return agg.select("player_id", days.alias("days_since_last_play"), "num_plays", "net_revenue")
 
 

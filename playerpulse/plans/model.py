@@ -13,6 +13,7 @@ feature names are the assembler's input columns, in order.
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playerpulse.operators.recency import as_of_time, recency_churn
+from playerpulse.operators.recency import recency_churn
 from playerpulse.operators.wallet import pivot_columns, wallet_actions
 from playerpulse.plans.features import player_base
 from playerpulse.session import join_path, materialize
@@ -88,11 +89,20 @@ def align_features(df: DataFrame, names: list[str]) -> tuple[DataFrame, list[str
     return df.withColumns(dict(zip(names, values))), missing
 
 
-def cutoff_training_set(plays: DataFrame, wallet: DataFrame, cutoff: Column | None = None,
+def default_cutoff(plays: DataFrame) -> datetime.datetime | None:
+    """Latest play minus CUTOFF_DAYS, read as one value."""
+    latest = plays.agg(F.max("timestamp")).first()[0]
+    return None if latest is None else latest - datetime.timedelta(days=CUTOFF_DAYS)
+
+
+def cutoff_training_set(plays: DataFrame, wallet: DataFrame, cutoff: datetime.datetime | None = None,
                         actions: list[str] | None = None) -> DataFrame:
-    """Features as of the cutoff for players with a play by then, plus the later label."""
+    """Features as of the cutoff for players with a play by then, plus the later label.
+
+    The cutoff is a literal, so the time filters reach the scans.
+    """
     actions = list(actions) if actions is not None else wallet_actions(wallet)
-    c = cutoff if cutoff is not None else as_of_time(plays) - F.expr(f"INTERVAL {CUTOFF_DAYS} DAYS")
+    c = F.lit(cutoff if cutoff is not None else default_cutoff(plays)).cast("timestamp_ntz")
     early_plays = plays.where(F.col("timestamp") <= c)
     early_wallet = wallet.where(F.col("timestamp") <= c)
     feats = player_base(early_plays, early_wallet, actions, as_of=c)
@@ -139,7 +149,7 @@ def score(df: DataFrame, model: PipelineModel) -> tuple[DataFrame, list[str]]:
 
 
 def train_churn_model(spark: SparkSession, plays: DataFrame, wallet: DataFrame, model_path: str,
-                      cutoff: Column | None = None) -> DataFrame:
+                      cutoff: datetime.datetime | None = None) -> DataFrame:
     """Fit on cutoff features, save the model, and score the held-out players.
 
     Returns one row per held-out player: player_id, churned (the label),

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playerpulse.functions.timefn import whole_days
 from playerpulse.operators.activity import MONEY_SUM
 from playerpulse.operators.cleaning import clean_plays
-from playerpulse.operators.recency import churn_label
+from playerpulse.operators.recency import churn_label, with_scalar
 from playerpulse.session import join_path
 from playerpulse.sources.tables import GAME_TICKETS_SCHEMA
 from playerpulse.streaming.keyed_log import batch_writer, read_latest
@@ -143,7 +143,7 @@ def update_player_recency(spark: SparkSession, landing: str, out: str, checkpoin
 def read_player_recency(spark: SparkSession, out: str) -> DataFrame:
     """Per player: last play, whole days idle to the latest play overall, churn flag."""
     latest = read_latest(spark, out, ["player_id"], LAST_PLAY_SCHEMA)
-    as_of = latest.agg(F.max("last_play_date")).scalar()
-    days = whole_days(F.col("last_play_date"), as_of)
+    latest = with_scalar(latest, "_as_of", latest.agg(F.max("last_play_date")).scalar())
+    days = whole_days(F.col("last_play_date"), F.col("_as_of"))
     return latest.where(F.col("player_id").isNotNull()).select(
         "player_id", "last_play_date", days.alias("days_since_last_play"), churn_label(days).alias("churned"))
