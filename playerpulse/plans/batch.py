@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.operators import activity, kpis, recency, wallet as wallet_ops
+from playerpulse.operators import activity, cohorts, kpis, recency, wallet as wallet_ops
 from playerpulse.operators.cleaning import clean_plays, clean_wallet
 from playerpulse.plans import features
 from playerpulse.session import checkpoint_root, join_path
@@ -184,3 +184,7 @@ def run_approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_approx_daily_active_players(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.approx_daily_active_players(plays_from(spark, folder))
+
+
+def run_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.retention_cohorts(plays_from(spark, folder))

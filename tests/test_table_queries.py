@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from playerpulse.operators import activity, cleaning, kpis, recency, wallet
+from playerpulse.operators import activity, cleaning, cohorts, kpis, recency, wallet
 from playerpulse.plans import batch, features
 from tests.conftest import assert_same_rows, data_root, duck_frame
 
@@ -51,6 +51,7 @@ CASES = [
     ("top_games_by_revenue", batch.run_top_games_by_revenue, kpis.TOP_GAMES_BY_REVENUE_SQL),
     ("top_games_by_plays", batch.run_top_games_by_plays, kpis.TOP_GAMES_BY_PLAYS_SQL),
     ("preview_rows", batch.run_preview_rows, kpis.PREVIEW_ROWS_SQL),
+    ("retention_cohorts", batch.run_retention_cohorts, cohorts.RETENTION_COHORTS_SQL),
 ]
 
 
