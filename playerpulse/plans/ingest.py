@@ -94,5 +94,5 @@ def upload_clean_kpis(spark: SparkSession, folder: str, out_dir: str, day_first:
     plays = ingest_kind(spark, routing, "game", out_dir, day_first)["rows"]
     wallet = ingest_kind(spark, routing, "wallet", out_dir, day_first)["rows"]
     for name, build in KPI_TABLES.items():
-        build(plays, wallet).write.mode("overwrite").parquet(join_path(out_dir, "kpis", name))
+        stage_table(build(plays, wallet), join_path(out_dir, "kpis", name))
     return stage_table(kpis.kpi_totals(plays, wallet), join_path(out_dir, "kpis", "kpi_totals"))

@@ -28,6 +28,7 @@ from playerpulse.operators.recency import recency_churn
 from playerpulse.operators.wallet import pivot_columns, wallet_actions
 from playerpulse.plans.features import player_base
 from playerpulse.session import join_path, materialize
+from playerpulse.sources.versions import commit_version, latest_version, new_version
 
 log = logging.getLogger(__name__)
 
@@ -161,14 +162,18 @@ def train_churn_model(spark: SparkSession, plays: DataFrame, wallet: DataFrame,
     aligned, _ = align_features(data, names)
     train = aligned.where(is_training_player(F.col("player_id")))
     model = fit_churn_model(train, names)
-    model.write().overwrite().save(model_path)
+    folder = new_version(model_path)
+    model.write().save(folder)
+    commit_version(spark, model_path, folder)
     held = data.where(~is_training_player(F.col("player_id")))
-    scored, _ = score(held, PipelineModel.load(model_path))
+    scored, _ = score(held, PipelineModel.load(folder))
     return scored.select("player_id", F.col("label").cast("int").alias("churned"), "prediction", "prediction_proba")
 
 
-def load_model(model_path: str) -> PipelineModel:
-    return PipelineModel.load(model_path)
+def load_model(spark: SparkSession, model_path: str) -> PipelineModel | None:
+    """The newest saved version of the model at ``model_path``, or None."""
+    folder = latest_version(spark, model_path)
+    return None if folder is None else PipelineModel.load(folder)
 
 
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -50,12 +50,12 @@ def run_train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
 def load_or_train(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved model for ``folder``, training it first when none is saved yet."""
     path = model_path(spark, folder)
-    try:
-        return churn_model.load_model(path)
-    except Exception:
+    saved = churn_model.load_model(spark, path)
+    if saved is None:
         log.info("no saved churn model at %s; training one", path)
         run_train_churn_model(spark, folder)
-        return churn_model.load_model(path)
+        saved = churn_model.load_model(spark, path)
+    return saved
 
 
 def scored_players(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,9 +106,8 @@ def run_predict_and_export(spark: SparkSession, folder: str) -> DataFrame:
     feats = stage_table(player_features(plays, wallet), join_path(home, "player_features"))
     scored, _ = churn_model.score(feats, model)
     scored = stage_table(scored, join_path(home, "scored_players"))
-    out = join_path(home, "exports", "churn_predictions")
-    export_csv(scored, out)
-    return read_exported_csv(spark, out, scored.schema).select(*EXPORT_CHECK_COLUMNS)
+    folder = export_csv(scored, join_path(home, "exports", "churn_predictions"))
+    return read_exported_csv(spark, folder, scored.schema).select(*EXPORT_CHECK_COLUMNS)
 
 
 def write_churn_reports(spark: SparkSession, scored: DataFrame, out_dir: str,

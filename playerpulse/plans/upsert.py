@@ -5,15 +5,17 @@ per player and merged into the current totals: new players are inserted,
 known players updated (earliest and latest play, counts and sums). The
 result always equals a full recomputation over every merged batch.
 
-The table is copy-on-write: each merge writes a complete new version under
-``versions/v=<n>`` and then appends ``(version, batch_key)`` to a small
+The table is copy-on-write: each merge writes a complete new version into a
+fresh folder and then appends ``(version, batch_key, folder)`` to a small
 commit log. A batch whose key is already committed is skipped, so
 reprocessing a batch after a failure leaves the table unchanged; a version
-written but not committed is simply rewritten by the retry.
+written but never committed is ignored, and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from playerpulse.session import join_path
 
 TOTALS_SCHEMA = ("player_id string, first_play_date timestamp_ntz, last_play_date timestamp_ntz, "
                  "num_plays bigint, total_stake decimal(28,2), total_prize decimal(28,2)")
-COMMITS_SCHEMA = "version long, batch_key string"
+COMMITS_SCHEMA = "version long, batch_key string, folder string"
 
 
 def batch_totals(plays: DataFrame) -> DataFrame:
@@ -42,8 +44,8 @@ def _commits(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], COMMITS_SCHEMA)
 
 
-def _version_path(root: str, version: int) -> str:
-    return join_path(root, "versions", f"v={version}")
+def _new_folder(root: str, version: int) -> str:
+    return join_path(root, "versions", f"v{version:08d}-{uuid.uuid4().hex[:8]}")
 
 
 def _commit_rows(spark: SparkSession, root: str) -> list:
@@ -56,12 +58,18 @@ def current_version(spark: SparkSession, root: str) -> int:
     return max((r["version"] for r in _commit_rows(spark, root)), default=0)
 
 
+def _folder_of(commits: list, version: int) -> str | None:
+    return next((r["folder"] for r in commits if r["version"] == version), None)
+
+
 def read_totals(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """The totals table as of the latest committed merge (or of ``version``)."""
-    version = current_version(spark, root) if version is None else version
-    if version == 0:
+    commits = _commit_rows(spark, root)
+    version = max((r["version"] for r in commits), default=0) if version is None else version
+    folder = _folder_of(commits, version)
+    if version == 0 or folder is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(_version_path(root, version))
+    return spark.read.schema(TOTALS_SCHEMA).parquet(folder)
 
 
 def merge_totals(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -93,9 +101,12 @@ def merge_batch(spark: SparkSession, plays: DataFrame, root: str, batch_key: str
     if any(r["batch_key"] == batch_key for r in commits):
         return False
     version = max((r["version"] for r in commits), default=0)
-    merged = merge_totals(read_totals(spark, root, version), batch_totals(plays))
-    merged.write.mode("overwrite").parquet(_version_path(root, version + 1))
+    current = _folder_of(commits, version)
+    base = (spark.read.schema(TOTALS_SCHEMA).parquet(current) if current
+            else spark.createDataFrame([], TOTALS_SCHEMA))
+    folder = _new_folder(root, version + 1)
+    merge_totals(base, batch_totals(plays)).write.parquet(folder)
     commit = spark.range(1).select(F.lit(version + 1).cast("long").alias("version"),
-                                   F.lit(batch_key).alias("batch_key"))
+                                   F.lit(batch_key).alias("batch_key"), F.lit(folder).alias("folder"))
     commit.write.mode("append").parquet(join_path(root, "commits"))
     return True

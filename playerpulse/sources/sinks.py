@@ -1,35 +1,41 @@
 """Writers: staged Parquet tables and comma-separated exports.
 
-Staging replaces the previous table at the same path, so a re-run of a job
-leaves one current copy. Exports are written by the executors in
-parallel, one file per partition, each with its own header line.
+Staging and exporting write a new version of the target (see
+``versions``): the new version replaces the previous one for readers,
+and nothing already on disk is deleted. Exports are written by the
+executors in parallel, one file per partition, each with its own header.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playerpulse.sources.versions import latest_version, write_version
+
 # ISO timestamps with microseconds, so exported times read back unchanged.
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def stage_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing what was there, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as the new current version of the table at ``path`` and read it back."""
+    folder = write_version(df, path)
+    return df.sparkSession.read.parquet(folder)
+
+
+def read_staged(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of a staged table, or None when none was written."""
+    folder = latest_version(spark, path)
+    return None if folder is None else spark.read.parquet(folder)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str) -> str:
     """Write every row and column of ``df`` as UTF-8 CSV files with a header.
 
-    Timestamps are ISO formatted; earlier output at ``path`` is replaced.
+    Timestamps are ISO formatted. The files form a new version of the
+    export at ``path``; returns the folder holding them.
     """
-    (df.write.mode("overwrite")
-     .option("header", True)
-     .option("encoding", "UTF-8")
-     .option("timestampNTZFormat", ISO_TIMESTAMP)
-     .option("timestampFormat", ISO_TIMESTAMP)
-     .csv(path))
+    return write_version(df, path, "csv", header=True, encoding="UTF-8",
+                         timestampNTZFormat=ISO_TIMESTAMP, timestampFormat=ISO_TIMESTAMP)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:

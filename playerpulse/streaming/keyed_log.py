@@ -2,10 +2,10 @@
 
 In update mode a streaming aggregation emits, for each micro-batch, the
 current value of every key the batch touched; the values come from Spark's
-fault-tolerant state store. This sink writes those rows to
-``<path>/batch_id=<n>``, replacing that folder, so re-running a batch after
-a failure rewrites the same rows. Reading the table takes, per key, the row
-of the highest batch id: the same table a MERGE by key would hold.
+fault-tolerant state store. This sink appends those rows to
+``<path>/batch_id=<n>``. A batch re-run after a failure produces the same
+rows again, which is harmless: reading the table takes, per key, a row of
+the highest batch id -- the same table a MERGE by key would hold.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def batch_writer(path: str):
     """``foreachBatch`` function writing each micro-batch's updated rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("append").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
