@@ -57,3 +57,19 @@ def test_ingest_daily_and_recency_survive_a_restart(spark):
               for r in live.read_hourly_game_totals(spark, os.path.join(home, "hourly")).collect()}
     assert hourly[(dt.datetime(2025, 4, 1, 10), "LOTTO")] == 3
     assert hourly[(dt.datetime(2025, 4, 1, 11), "KENO")] == 1
+
+
+def test_compacted_log_reads_the_same(spark):
+    from playerpulse.streaming.keyed_log import batch_writer, compact, read_latest
+    path = os.path.join(tempfile.mkdtemp(prefix="log-test-"), "log")
+    schema = "k string, v long"
+    write = batch_writer(path)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    assert compact(spark, path, ["k"], schema) == 1
+    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    got = sorted(tuple(r) for r in read_latest(spark, path, ["k"], schema).collect())
+    assert got == [("a", 2), ("b", 5), ("c", 1)]
+    assert compact(spark, path, ["k"], schema) == 2
+    assert sorted(tuple(r) for r in read_latest(spark, path, ["k"], schema).collect()) == got
