@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from playerpulse.functions.timefn import whole_days
 from playerpulse.operators.binning import quantile_bin_sql
 from playerpulse.operators.cleaning import CLEAN_PLAYS_SQL
-from playerpulse.operators.activity import known_players, player_summary, player_spend
+from playerpulse.operators.activity import known_players, player_summary
 from playerpulse.operators.recency import (
     as_of_time, churn_label, churn_likelihood_columns, monetary_adjusted_column, recency_churn,
     with_revenue_metrics, with_scalar,
@@ -105,8 +105,8 @@ def recency_score(plays: DataFrame) -> DataFrame:
 
 def frequency_score(plays: DataFrame) -> DataFrame:
     """F_score per player: quantile bins of the number of plays."""
-    spend = materialize(player_spend(plays).select("player_id", "num_plays"))
-    return spend.select("player_id", score(spend, "num_plays").alias("F_score"))
+    counts = materialize(known_players(plays).groupBy("player_id").agg(F.count(F.lit(1)).alias("num_plays")))
+    return counts.select("player_id", score(counts, "num_plays").alias("F_score"))
 
 
 def rfm_values(plays: DataFrame) -> DataFrame:
