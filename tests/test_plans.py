@@ -44,3 +44,11 @@ def test_feature_summary_shuffles_preaggregated_cells(spark, folder):
     plan = _plan(player_summary(batch.plays_from(spark, folder)))
     assert "HashAggregate" in plan and "partial_count" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_player_summary_is_one_pass(spark, folder):
+    from playerpulse.operators.activity import player_summary
+    plan = _plan(player_summary(batch.plays_from(spark, folder)))
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
