@@ -23,3 +23,10 @@ def run_detect_file_kind(spark: SparkSession, folder: str) -> DataFrame:
 def run_parse_upload_timestamps(spark: SparkSession, folder: str, day_first: bool = False) -> DataFrame:
     lines = upload_lines(spark, folder)
     return uploads.parse_upload_timestamps(lines, uploads.normalize_file_headers(lines), day_first)
+
+
+def run_upload_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts per uploaded game CSV file: read, rejected, kept, dropped."""
+    lines = upload_lines(spark, folder)
+    routed = uploads.route_upload_files(lines).where("kind = 'game' AND reader = 'csv'").select("file_name")
+    return uploads.upload_line_report(lines.join(routed, "file_name", "left_semi"), "game")
