@@ -115,3 +115,26 @@ def approx_box_stats(df: DataFrame, group_cols: list[str], value_col: str,
     agg = _whisker_pass(joined, group_cols, F.col(value_col), F.col("lo_fence"), F.col("hi_fence"),
                         carry=["q1", "median", "q3"])
     return agg.select(*group_cols, *BOX_COLUMNS)
+
+
+def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
+                    fractions: list[float]) -> DataFrame:
+    """Exact linear-interpolation quantiles of ``value_col`` per group.
+
+    One row per group and fraction: the groups (classes, segments or
+    channels -- at most a few dozen) times the fractions, built from the
+    few order statistics each quantile needs.
+    """
+
+    def ranks(n: int) -> set[int]:
+        out = set()
+        for p in fractions:
+            lo, hi, _ = _quartile_positions(n, p)
+            out.update((lo, hi))
+        return out
+
+    stats = grouped_order_statistics(df, group_cols, value_col, ranks)
+    rows = [(*key, float(p), _interpolate(x, n, p)) for key, (n, x) in stats.items() for p in fractions]
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    schema = ", ".join([f"{g} {types[g]}" for g in group_cols] + ["fraction double", "value double"])
+    return df.sparkSession.createDataFrame(rows, schema)

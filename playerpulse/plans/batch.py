@@ -9,11 +9,13 @@ replacing the previous copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playerpulse.operators import activity, cohorts, kpis, recency, wallet as wallet_ops
 from playerpulse.operators.cleaning import clean_plays, clean_wallet
 from playerpulse.plans import features
-from playerpulse.session import checkpoint_root, join_path
+from playerpulse.operators.boxplots import exact_quantiles
+from playerpulse.session import checkpoint_root, join_path, materialize
 from playerpulse.sources.sinks import stage_table
 from playerpulse.sources.tables import game_tickets, wallet_txns
 
@@ -188,3 +190,15 @@ def run_approx_daily_active_players(spark: SparkSession, folder: str) -> DataFra
 
 def run_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.retention_cohorts(plays_from(spark, folder))
+
+
+DECILES = [i / 10 for i in range(1, 10)]
+
+
+def run_player_value_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue deciles of players, per the access channel each player uses most."""
+    plays = plays_from(spark, folder)
+    players = materialize(activity.player_summary(plays).select(
+        "most_used_channel", (F.col("total_stake") - F.col("total_prize")).alias("net_revenue")))
+    return exact_quantiles(players, ["most_used_channel"], "net_revenue", DECILES).withColumnRenamed(
+        "value", "net_revenue")

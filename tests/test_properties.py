@@ -60,3 +60,19 @@ def test_churn_label_follows_days_idle(plays):
     rows = recency.recency_churn(plays).collect()
     assert all(r["churned"] == (1 if r["days_since_last_play"] > 7 else 0) for r in rows)
     assert min(r["days_since_last_play"] for r in rows) >= 0
+
+
+def test_exact_deciles_match_brute_force(plays):
+    import numpy as np
+    from playerpulse.operators.boxplots import exact_quantiles
+    players = activity.player_summary(plays).select(
+        "most_used_channel", (F.col("total_stake") - F.col("total_prize")).cast("double").alias("v"))
+    fractions = [i / 10 for i in range(1, 10)]
+    got = {(r["most_used_channel"], r["fraction"]): r["value"]
+           for r in exact_quantiles(players, ["most_used_channel"], "v", fractions).collect()}
+    groups = {}
+    for r in players.collect():
+        groups.setdefault(r["most_used_channel"], []).append(r["v"])
+    for ch, vs in groups.items():
+        for p in fractions:
+            assert got[(ch, p)] == pytest.approx(float(np.quantile(sorted(vs), p)), rel=1e-12, abs=1e-9)
