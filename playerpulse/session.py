@@ -9,7 +9,9 @@ any one machine.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -116,20 +118,15 @@ _SHIPPED: set[tuple[int, str]] = set()
 def ship_packages(spark: SparkSession, *package_dirs: str) -> None:
     """Make local Python packages importable on executors (like ``--py-files``).
 
-    Each package folder is zipped into the shared checkpoint folder and
-    added with ``addPyFile``; clusters that install the package on every
-    executor do not need this.
+    Each package folder is zipped on the driver's machine and handed to
+    Spark, which copies it to every executor; clusters that install the
+    package on every executor do not need this.
     """
-    import zipfile
-
     sc = spark.sparkContext
-    for pkg in package_dirs:
-        pkg = os.path.abspath(pkg)
-        key = (id(sc), pkg)
-        if key in _SHIPPED:
+    for pkg in map(os.path.abspath, package_dirs):
+        if (id(sc), pkg) in _SHIPPED:
             continue
-        target = local_path(work_dir(spark, "code"))
-        os.makedirs(target, exist_ok=True)
+        target = tempfile.mkdtemp(prefix="playerpulse-code-")
         archive = os.path.join(target, os.path.basename(pkg) + ".zip")
         base = os.path.dirname(pkg)
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -139,4 +136,4 @@ def ship_packages(spark: SparkSession, *package_dirs: str) -> None:
                         full = os.path.join(folder, name)
                         zf.write(full, os.path.relpath(full, base))
         sc.addPyFile(archive)
-        _SHIPPED.add(key)
+        _SHIPPED.add((id(sc), pkg))
