@@ -4,8 +4,8 @@ Most words of a corpus are repeats, so words travel, not texts. Documents are
 read in blocks of a few million characters. Each block's distinct words go
 into one global shuffle by word, where every distinct word is encoded once;
 the ids return to their blocks, and each document is reassembled from the
-positions of its words. A frequent word is one row per block, so no key grows
-with the number of its occurrences.
+positions of its words. A frequent word travels once per block, so no key
+grows with the number of its occurrences.
 
 A word here is a run of white space followed by a run of other characters.
 The split pattern never joins a character to white space after it, so
@@ -19,9 +19,11 @@ the same plan; a block whose two halves disagree fails the job.
 from __future__ import annotations
 
 import base64
+import json
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,7 +36,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 BLOCK_CHARS = 16_000_000
-ROWS_PER_BATCH = 50_000
+ROWS_PER_BATCH = 1000
+# The global vocabulary is encoded in this many slices per shuffle partition, one slice in memory at a time.
+SLICES_PER_PARTITION = 8
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -64,33 +68,39 @@ def _blocks(batches: Iterator[pd.DataFrame], positions: bool):
         yield (partition << 32) + number, index, docs
 
 
-def _pack(positions: list[int]) -> bytes:
+def _pack(numbers) -> bytes:
     # Bytes of equal significance lie together, as the upper ones are mostly zero.
-    return zlib.compress(np.array(positions, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zlib.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for block, index, _ in _blocks(batches, positions=False):
-        words = list(index)
-        for at in range(0, len(words), ROWS_PER_BATCH):
-            part = words[at:at + ROWS_PER_BATCH]
-            yield pd.DataFrame({"block": block, "place": np.arange(at, at + len(part)), "word": part})
-
-
 def _positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for block, index, docs in _blocks(batches, positions=True):
-        for at in range(0, len(docs), 1000):
-            ids, packed = zip(*docs[at:at + 1000])
+        for at in range(0, len(docs), ROWS_PER_BATCH):
+            ids, packed = zip(*docs[at:at + ROWS_PER_BATCH])
             yield pd.DataFrame({"block": block, "distinct_words": len(index), "doc_id": ids, "positions": packed})
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def _token_table(ranks: dict[bytes, int]) -> list[bytes]:
+    table = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
+def _decode(ids: bytes, table: list[bytes]) -> bytes:
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], with_decoded: bool = False) -> DataFrame:
     """doc_id, n_tokens and token_ids (little-endian unsigned 32-bit integers) of every row's whole text.
 
+    ``with_decoded`` adds ``decoded``, the bytes that the ids stand for, so that
+    a job can prove that nothing was lost.
+
     Ids equal those of the tiktoken library without special tokens. Null and
     empty texts have no tokens; rows that repeat an id are encoded each.
     """
@@ -99,48 +109,65 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     texts = docs.select("doc_id", "text")
     shared = spark.sparkContext.broadcast(ranks)
 
-    def encode_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block, index, _ in _blocks(batches, positions=False):
+            parts: dict[int, tuple[list[int], list[str]]] = {}
+            for word, place in index.items():
+                places, words = parts.setdefault(zlib.crc32(word.encode()) % slices, ([], []))
+                places.append(place)
+                words.append(word)
+            yield pd.DataFrame([(part, block, _pack(places), zlib.compress(json.dumps(words).encode(), 1))
+                                for part, (places, words) in parts.items()], columns=["slice", "block", "places", "words"])
+
+    def encode_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        last, ids = None, b""
+        current, known = None, {}
         for batch in batches:
             encoded = []
-            for word in batch["word"]:
-                if word != last:
-                    last, ids = word, np.array(encoding.encode_ordinary(word), "<u4").tobytes()
-                encoded.append(ids)
-            yield pd.DataFrame({"block": batch["block"], "place": batch["place"], "ids": encoded})
+            for part, packed in zip(batch["slice"], batch["words"]):
+                if part != current:
+                    current, known = part, {}
+                words = json.loads(zlib.decompress(packed))
+                for word in words:
+                    if word not in known:
+                        known[word] = encoding.encode_ordinary(word)
+                ids = [known[word] for word in words]
+                encoded.append((_pack(list(map(len, ids))), _pack(list(chain.from_iterable(ids)))))
+            lengths, ids = zip(*encoded) if encoded else ((), ())
+            yield pd.DataFrame({"block": batch["block"], "places": batch["places"], "lengths": lengths, "ids": ids})
 
     def reassemble(words: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
-        if len(texts) and len(words) != texts["distinct_words"].iloc[0]:
+        places, counts, flat = (np.concatenate([_unpack(x) for x in words[c]] or [np.zeros(0, "<u4")]) for c in ("places", "lengths", "ids"))
+        if len(texts) and len(places) != texts["distinct_words"].iloc[0]:
             raise RuntimeError("the documents were read in a different order the second time")
-        ids = words["ids"].to_numpy()[np.argsort(words["place"].to_numpy())]
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(lengths) - lengths
+        lengths, starts = np.zeros((2, len(places)), np.int64)
+        lengths[places] = counts
+        starts[places] = np.cumsum(counts, dtype=np.int64) - counts
+        table = _token_table(shared.value) if with_decoded else []
         out = []
         for packed in texts["positions"]:
             at = _unpack(packed)
             n = lengths[at]
             out.append(flat[np.repeat(starts[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())].tobytes())
-        return pd.DataFrame({"doc_id": texts["doc_id"], "n_tokens": [len(x) // 4 for x in out], "token_ids": out})
+        result = pd.DataFrame({"doc_id": texts["doc_id"], "n_tokens": [len(x) // 4 for x in out], "token_ids": out})
+        return result.assign(decoded=[_decode(x, table) for x in out]) if with_decoded else result
 
-    words = texts.mapInPandas(_words, "block long, place int, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInPandas(encode_sorted, "block long, place int, ids binary")
+    words = texts.mapInPandas(distinct_words, "slice int, block long, places binary, words binary")
+    encoded = words.repartition("slice").sortWithinPartitions("slice").mapInPandas(
+        encode_once, "block long, places binary, lengths binary, ids binary")
     placed = texts.mapInPandas(_positions, f"block long, distinct_words int, doc_id {id_type}, positions binary")
     return encoded.groupBy("block").cogroup(placed.groupBy("block")).applyInPandas(
-        reassemble, f"doc_id {id_type}, n_tokens long, token_ids binary")
+        reassemble, f"doc_id {id_type}, n_tokens long, token_ids binary" + ", decoded binary" * with_decoded)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``, by looking every id up in the token-byte table."""
-    table = [b""] * (max(ranks.values(), default=-1) + 1)
-    for token, rank in ranks.items():
-        table[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    shared = encoded.sparkSession.sparkContext.broadcast(_token_table(ranks))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(decoded=[b"".join(map(shared.value.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                                        for ids in batch["token_ids"]])
+            yield batch.assign(decoded=[_decode(ids, shared.value) for ids in batch["token_ids"]])
 
     return encoded.mapInPandas(decode, encoded.select("*").schema.add("decoded", "binary"))

@@ -42,6 +42,6 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = byte_bpe.encode_documents(corpus_table(spark, folder, "documents"), ranks)
-    return byte_bpe.decode_documents(encoded, ranks).select(
+    encoded = byte_bpe.encode_documents(corpus_table(spark, folder, "documents"), ranks, with_decoded=True)
+    return encoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
