@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import byte_bpe, exact_dedup, mixing, secrets
+from playerpulse.llm import byte_bpe, exact_dedup, mixing, secrets, toxicity
 from playerpulse.llm.tables import corpus_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -45,3 +45,13 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     encoded = byte_bpe.encode_documents(corpus_table(spark, folder, "documents"), ranks, with_decoded=True)
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labelled ids, chosen by checksum, never trains the model."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = corpus_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.train(toxicity.training_sample(docs, labels))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
