@@ -11,11 +11,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playerpulse.llm import byte_bpe, exact_dedup, jobs, mixing
+from playerpulse.llm import byte_bpe, exact_dedup, jobs, mixing, toxicity
 from playerpulse.session import work_dir
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the classifier calls toxic go."""
+    scored = toxicity.score(docs.select("text", F.struct("*").alias("row")), jobs.toxicity_model(spark, sf_dir))
+    return scored.where("score < 0.5").select("row.*")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts stays."""
     return exact_dedup.drop_exact_copies(docs)
@@ -33,6 +40,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact_dedup", drop_exact_copies),
     ("mix_sources", mix_sources),
     ("encode", encode),

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import byte_bpe, exact_dedup, mixing, secrets, toxicity
+from playerpulse.llm import byte_bpe, exact_dedup, mixing, personal_data, secrets, toxicity
 from playerpulse.llm.tables import corpus_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -47,11 +47,34 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def _held_out() -> Column:
+    """A fifth of all ids, chosen by checksum, whose labels never train a model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model | None:
+    """A classifier trained on the labelled documents that are not held out."""
+    labels = corpus_table(spark, folder, "labels").where(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.train(toxicity.training_sample(corpus_table(spark, folder, "documents"), labels))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document; a fifth of the labelled ids, chosen by checksum, never trains the model."""
+    """Toxicity of every document, and whether its label was held out from training."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labels = corpus_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.train(toxicity.training_sample(docs, labels))
-    scored = toxicity.score(docs, model)
-    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = toxicity.score(docs, toxicity_model(spark, folder))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, with counts and a digest of the spans found by pattern alone."""
+    docs = corpus_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train_selector(docs))
+
+    def joined(*columns: str):
+        def named(kind: str):
+            spans = F.array_sort(F.concat(*[c.format(kind) for c in columns]))
+            return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+        return F.array_join(F.concat(*map(named, personal_data.KINDS)), ",")
+
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(joined("{}"), 256).alias("base_sha256"), joined("{}", "added_{}").alias("spans"))
