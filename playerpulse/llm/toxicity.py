@@ -23,13 +23,16 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playerpulse.session import materialize
+
 SIZES = (3, 4, 5)
 TRAINING_TEXTS_PER_CLASS = 3000
-TRAINING_PARTITIONS = 8
+TRAINING_PARTITIONS = 32
 FEATURES = 4096
 LEAST_TEXTS = 5
 REGULARISATION = 0.01
-PIECE_CHARS = 500_000
+PIECE_CHARS = 200_000
+TEXTS_PER_COUNT = 50
 PREFIX_BITS = 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -103,8 +106,8 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     totals = None
     for batch in batches:
         label = batch["label"].to_numpy(np.int64)
-        for at in range(0, len(batch), 200):
-            texts = batch["text"].iloc[at:at + 200].tolist()
+        for at in range(0, len(batch), TEXTS_PER_COUNT):
+            texts = batch["text"].iloc[at:at + TEXTS_PER_COUNT].tolist()
             seen = pd.DataFrame(np.concatenate([np.stack([owner[ok], hashes[ok].view(np.int64)], 1)
                                                 for owner, hashes, ok in _grams(texts)]), columns=["text", "gram"]).drop_duplicates()
             toxic = label[at + seen["text"].to_numpy()]
@@ -126,7 +129,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int = TRAININ
 
 def train(sample: DataFrame, features: int = FEATURES) -> Model | None:
     """Fit the classifier on a table of text and label (0 or 1); None unless both classes occur."""
-    sample = sample.repartition(TRAINING_PARTITIONS).checkpoint()
+    sample = materialize(sample.repartition(TRAINING_PARTITIONS))
     sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return None
@@ -152,8 +155,9 @@ def train(sample: DataFrame, features: int = FEATURES) -> Model | None:
             yield pd.DataFrame({"label": batch["label"].astype(float), "places": [place[a:b] for a, b in zip(cuts, cuts[1:])]})
 
     vector = F.udf(lambda places: SparseVector(len(wanted), places, ratios[places]), VectorUDT())
-    rows = sample.mapInPandas(present, "label double, places array<int>").select("label", vector("places").alias("features"))
-    fitted = LogisticRegression(regParam=REGULARISATION, standardization=False, maxIter=50).fit(rows.checkpoint())
+    # Written in between, so that a task never holds two Python workers.
+    rows = materialize(sample.mapInPandas(present, "label double, places array<int>")).select("label", vector("places").alias("features"))
+    fitted = LogisticRegression(regParam=REGULARISATION, standardization=False, maxIter=50).fit(materialize(rows))
     return Model(wanted, fitted.coefficients.toArray() * ratios, float(fitted.intercept))
 
 
