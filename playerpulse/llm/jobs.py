@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import byte_bpe, exact_dedup, mixing, personal_data, secrets, toxicity
+from playerpulse.llm import byte_bpe, exact_dedup, mixing, near_dedup, personal_data, secrets, toxicity
 from playerpulse.llm.tables import corpus_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -78,3 +78,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
                         F.sha2(joined("{}"), 256).alias("base_sha256"), joined("{}", "added_{}").alias("spans"))
+
+
+def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-copy component of every document."""
+    return near_dedup.find_near_copies(corpus_table(spark, folder, "documents"))
