@@ -12,7 +12,7 @@ Groups of similar documents would give all pairs if each prefix list were
 expanded. Only connected components matter, so lists are worked off in rounds:
 the first documents of a list, its hubs, are compared with the others; then
 lists whose documents are all connected are done, and the next round takes
-eight times as many hubs. A list is finished when every document has been a hub
+64 times as many hubs. Short lists are compared in full at once. A list is finished when every document has been a hub
 or all are connected, so no link between components is lost.
 
 Documents with equal sets are one node. Shingles and nodes are named by 64-bit
@@ -36,7 +36,11 @@ COUNTER_BITS = 18
 COUNTER_SLICES = 64
 PIECE_BYTES = 1_000_000
 SUFFIX_RANGES = 16
-HUB_GROWTH = 8
+HUB_GROWTH = 64
+# Lists up to this length are compared in full in the first round.
+SHORT_LIST = 8
+# Up to this many ids are sent to every task; more are joined by shuffling the documents.
+BROADCAST_IDS = 1_000_000
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[32, 9, 10, 11, 12, 13]] = True
@@ -142,8 +146,14 @@ def _node(shingles: np.ndarray) -> int:
     return int(_mixed(np.array([_mixed(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def _spread(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall in each of a few equal hash ranges."""
+    edges = np.arange(1, SUFFIX_RANGES, dtype=np.uint64) * np.uint64(2**64 // SUFFIX_RANGES)
+    return np.diff(np.searchsorted(shingles, edges), prepend=0, append=len(shingles)).astype(np.int32)
+
+
 def _prefixes(docs: DataFrame) -> DataFrame:
-    """doc_id, set size, node (null without words), and the node's prefix once per task."""
+    """doc_id, set size and node (null without words); once per task and node also its prefix and spread."""
     counters = docs.sparkSession.sparkContext.broadcast(shingle_counters(docs))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,7 +161,7 @@ def _prefixes(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for shingles in shingle_sets(batch["text"].tolist()):
-                size, prefix = len(shingles), None
+                size, prefix, spread = len(shingles), None, None
                 node = _node(shingles) if size else None
                 if size and node not in seen:
                     seen.add(node)
@@ -159,26 +169,24 @@ def _prefixes(docs: DataFrame) -> DataFrame:
                     length = size - (4 * size + 4) // 5 + 1
                     # Stable, so shingles of equal rarity keep the order of their hashes.
                     prefix = shingles[np.argsort(rarity, kind="stable")[:length]].view(np.int64)
-                rows.append((size, node, prefix))
-            size, node, prefix = zip(*rows) if rows else ((), (), ())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": size, "node": pd.array(node, "Int64"), "prefix": prefix})
+                    spread = _spread(shingles)
+                rows.append((size, node, prefix, spread))
+            size, node, prefix, spread = zip(*rows) if rows else ((), (), (), ())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": size, "node": pd.array(node, "Int64"), "prefix": prefix, "spread": spread})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(look_up, f"doc_id {id_type}, size int, node long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInPandas(look_up, f"doc_id {id_type}, size int, node long, prefix array<long>, spread array<int>")
 
 
 def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """node, its whole set, and the set's spread over hash ranges, for the given documents."""
+    """node and its whole set, for the given documents."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        edges = np.arange(1, SUFFIX_RANGES, dtype=np.uint64) * np.uint64(2**64 // SUFFIX_RANGES)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 found = [s for s in shingle_sets(batch["text"].iloc[at:at + 500].tolist()) if len(s)]
-                yield pd.DataFrame({"node": [_node(s) for s in found], "shingles": [s.view(np.int64) for s in found],
-                                    "spread": [np.diff(np.searchsorted(s, edges), prepend=0, append=len(s)).astype(np.int32) for s in found]})
+                yield pd.DataFrame({"node": [_node(s) for s in found], "shingles": [s.view(np.int64) for s in found]})
 
-    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text").mapInPandas(
-        sets, "node long, shingles array<long>, spread array<int>")
+    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text").mapInPandas(sets, "node long, shingles array<long>")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -188,21 +196,19 @@ def connected(links: DataFrame) -> DataFrame:
     aggregations and joins only; the number of steps grows with the logarithm
     of the longest chain.
     """
-    edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
-    state = None
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         large = materialize(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct())
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        near = large.join(low, "a")
+        near = large.join(large.groupBy("a").agg(F.min("b").alias("low")), "a")
         edges = materialize(near.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
             near.select("a", F.col("low").alias("b"))).where("a <> b").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        # Done when every node points to one centre and no centre points elsewhere.
+        centres = edges.select(F.col("b").alias("a")).distinct()
+        if edges.select("a").unionByName(centres).groupBy("a").count().where("count > 1").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        state = now
+                centres.select(F.col("a").alias("node"), F.col("a").alias("component")))
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
@@ -216,10 +222,14 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     meeting = Window.partitionBy("token").orderBy("size", "node")
     entries = placed.where("prefix IS NOT NULL").select("node", "size", F.posexplode("prefix").alias("pos", "token"))
     lists = materialize(entries.select("*", F.lag("node").over(meeting).alias("before"), F.lead("node").over(meeting).alias("after"),
-                                       F.dense_rank().over(meeting).alias("rank"))
-                        .where("(before IS NOT NULL OR after IS NOT NULL) AND NOT before <=> node").drop("before", "after"))
+                                       F.lag("size").over(meeting).alias("shorter"), F.lead("size").over(meeting).alias("longer"),
+                                       F.dense_rank().over(meeting).alias("rank"), F.count("*").over(Window.partitionBy("token")).alias("length"))
+                        # Alone in its list, or too far in size from both neighbours: no link can start here.
+                        .where("(5 * shorter >= 4 * size OR 5 * size >= 4 * longer) AND NOT before <=> node")
+                        .drop("before", "after", "shorter", "longer"))
+    spreads = placed.where("prefix IS NOT NULL").select("node", "spread")
     longest = lists.agg(F.max("rank")).first()[0] or 0
-    components, links, checked, sets = None, None, None, None
+    components, links, checked = None, None, None
     low, high = 0, 1
     while low < longest:
         if components is None:
@@ -228,29 +238,34 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
             live = lists.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
             apart = live.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("token")
             live = live.join(apart, "token", "left_semi")
-        live = materialize(live)
-        hubs = live.where(F.col("rank").between(low + 1, high)).alias("x")
+        is_hub = F.col("rank").between(low + 1, high)
+        hubs = live.where(is_hub | (F.col("length") <= SHORT_LIST) if low == 0 else is_hub).alias("x")
         left = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos"))
         pairs = hubs.join(live.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.rank") < F.col("y.rank"))).where(
             (F.col("x.component") != F.col("y.component")) & (5 * F.col("x.size") >= 4 * F.col("y.size"))
             & (9 * left >= 4 * (F.col("x.size") + F.col("y.size")))).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        spread_of = lambda side: spreads.select(F.col("node").alias(side), F.col("spread").alias(f"{side}_spread"))
+        total = lambda counts: F.aggregate(counts, F.lit(0), lambda sum_, n: sum_ + n)
+        common = total(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)))
+        pairs = pairs.join(spread_of("a"), "a").join(spread_of("b"), "b").where(
+            9 * common >= 4 * (total("a_spread") + total("b_spread"))).select("a", "b").distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = materialize(pairs)
         if not pairs.isEmpty():
-            if sets is None:
-                # Every document that can still meet another, read once for all rounds.
-                members = placed.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-                sets = _shingles_of(docs, members.select("doc_id")).dropDuplicates(["node"])
-                sets = materialize(sets)
-            named = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"), F.col("spread").alias(f"{side}_spread"))
-            both = pairs.join(named("b"), "b").join(named("a"), "a")
-            enough = lambda overlap: 9 * overlap >= 4 * (F.size("a_set") + F.size("b_set"))
-            bound = F.aggregate(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
-            found = both.where(enough(bound)).where(enough(F.size(F.array_intersect("a_set", "b_set")))).select("a", "b")
+            met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            members = materialize(placed.join(met, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+            few = members.count() <= BROADCAST_IDS
+            sets = materialize(_shingles_of(docs, F.broadcast(members) if few else members))
+            whole = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"))
+            overlap = F.size(F.array_intersect("a_set", "b_set"))
+            found = pairs.join(whole("b"), "b").join(whole("a"), "a").where(
+                9 * overlap >= 4 * (F.size("a_set") + F.size("b_set"))).select("a", "b").distinct()
             links = materialize(found if links is None else links.unionByName(found))
             checked = pairs if checked is None else checked.unionByName(pairs)
             components = materialize(connected(links))
+        if low == 0:
+            lists = materialize(lists.where(F.col("length") > SHORT_LIST))
         low, high = high, high * HUB_GROWTH
     rows = placed.drop("prefix")
     rows = rows.withColumn("component", F.col("node")) if components is None else rows.join(
