@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import byte_bpe, exact_dedup, mixing, near_dedup, personal_data, secrets, toxicity
+from playerpulse.llm import byte_bpe, exact_dedup, language, mixing, near_dedup, personal_data, secrets, toxicity, vector_search
 from playerpulse.llm.tables import corpus_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -83,3 +83,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-copy component of every document."""
     return near_dedup.find_near_copies(corpus_table(spark, folder, "documents"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page, from its text, markup, address suffix and host."""
+    return language.identify_languages(corpus_table(spark, folder, "pages"), language.train_text_model(corpus_table(spark, folder, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = corpus_table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
