@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import byte_bpe, exact_dedup, language, mixing, near_dedup, personal_data, secrets, toxicity, vector_search
+from playerpulse.llm import byte_bpe, exact_dedup, language, mixing, near_dedup, personal_data, repeated_passages, secrets, toxicity, vector_search
 from playerpulse.llm.tables import corpus_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -94,3 +94,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = corpus_table(spark, folder, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that long repeated passages cover, and a digest of what is left."""
+    found = repeated_passages.remove_repeated_passages(corpus_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -12,7 +12,7 @@ Groups of similar documents would give all pairs if each prefix list were
 expanded. Only connected components matter, so lists are worked off in rounds:
 the first documents of a list, its hubs, are compared with the others; then
 lists whose documents are all connected are done, and the next round takes
-64 times as many hubs. Short lists are compared in full at once. A list is finished when every document has been a hub
+16 times as many hubs. Short lists are compared in full at once. A list is finished when every document has been a hub
 or all are connected, so no link between components is lost.
 
 Documents with equal sets are one node. Shingles and nodes are named by 64-bit
@@ -36,7 +36,7 @@ COUNTER_BITS = 18
 COUNTER_SLICES = 64
 PIECE_BYTES = 1_000_000
 SUFFIX_RANGES = 16
-HUB_GROWTH = 64
+HUB_GROWTH = 16
 # Lists up to this length are compared in full in the first round.
 SHORT_LIST = 8
 # Up to this many ids are sent to every task; more are joined by shuffling the documents.
@@ -227,7 +227,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
                         # Alone in its list, or too far in size from both neighbours: no link can start here.
                         .where("(5 * shorter >= 4 * size OR 5 * size >= 4 * longer) AND NOT before <=> node")
                         .drop("before", "after", "shorter", "longer"))
-    spreads = placed.where("prefix IS NOT NULL").select("node", "spread")
+    spreads = placed.where("prefix IS NOT NULL").select("node", "spread").dropDuplicates(["node"])
     longest = lists.agg(F.max("rank")).first()[0] or 0
     components, links, checked = None, None, None
     low, high = 0, 1
