@@ -32,7 +32,7 @@ def _squeezed(column: str):
 
 
 def _partitioned(rows: DataFrame, doc_id: str, text: str, first_digit: int) -> DataFrame:
-    """Add ``best`` (size and id of the row that stays), ``copies`` and ``group``; null for unique texts."""
+    """Add ``best`` (size and id of the row that stays), ``copies``, ``level`` and ``group``; null for unique texts."""
     state = rows.withColumn("size", F.char_length(F.coalesce(F.col(text), F.lit("")))).withColumn("group", F.lit(0).cast("long"))
     offset, width, finished = 0, first_digit, []
     while True:
@@ -45,7 +45,7 @@ def _partitioned(rows: DataFrame, doc_id: str, text: str, first_digit: int) -> D
             .withColumn("next_group", F.monotonically_increasing_id()))
         split = digits.join(shared, ["group", "digit"], "left").withColumn("group", F.col("next_group")).drop("next_group")
         open_group = F.col("group").isNotNull() & (F.octet_length("digit") == width)
-        finished.append(split.where(~open_group).drop("digit"))
+        finished.append(split.where(~open_group).drop("digit").withColumn("level", F.lit(offset)))
         if shared.where(F.octet_length("digit") == width).isEmpty():
             return reduce(DataFrame.unionByName, finished)
         state = materialize(split.where(open_group).drop("digit", "copies", "best"))
@@ -80,5 +80,5 @@ def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     own = [f"in_{i}" for i in range(len(docs.columns))]
     best = F.col(key).eqNullSafe(F.col("best.id")) & (F.col("size") == -F.col("best.size"))
     unique = found.where("copies IS NULL").select(*own)
-    chosen = found.where(F.col("copies").isNotNull() & best).dropDuplicates(["group"]).select(*own)
+    chosen = found.where(F.col("copies").isNotNull() & best).dropDuplicates(["level", "group"]).select(*own)
     return unique.unionByName(chosen).toDF(*docs.columns)
