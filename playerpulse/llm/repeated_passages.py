@@ -5,11 +5,18 @@ cover samples few positions, yet guarantees that two equal passages of
 ``length`` bytes contain sampled positions at the same distance from their
 starts. So only sampled suffixes are named and sorted; equal neighbours in that
 order show where repeats can lie. The remaining suffixes are merged in around
-those places alone: their first ``length`` bytes are named and sorted, and
-equal neighbours are the repeated passages, exactly.
+those places alone: their first ``length`` bytes are named and compared.
+
+Most of these places are copies of each other, so suffixes are first compared
+in runs. A run holds successive starts whose passages have the same smallest
+short hash, its anchor; equal passages have equal anchors. Runs with the same
+names are copies as a whole. Only where an anchor has runs that differ, at the
+edges of repeats, are single suffixes sorted by name, one run of each kind.
 
 Suffix prefixes are named by 64-bit hashes of their bytes. Documents are
-numbered in the order in which Spark reads them.
+numbered in the order in which Spark reads them. Every step reads the same
+columns, so that the plan below the numbers, and with it the order, stays the
+same, and one shuffle of the texts can serve several steps.
 """
 
 from __future__ import annotations
@@ -29,6 +36,7 @@ PASSAGE_BYTES = 400
 COVER_PRIMES = (17, 13, 11, 7, 5, 3, 2)
 PIECE_BYTES = 2_000_000
 STARTS_PER_BATCH = 500_000
+ANCHOR_BYTES = 16
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(9).integers(0, 2**64, 256, np.uint64)
@@ -53,20 +61,29 @@ def difference_cover(prime: int) -> tuple[int, tuple[int, ...]]:
     raise ValueError(f"no cover for {prime}")
 
 
+@lru_cache(maxsize=4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse."""
+    inverse = pow(_BASE, -1, 2**64)
+    return np.cumprod(np.full(size, np.uint64(_BASE))), np.cumprod(np.full(size, np.uint64(inverse)))
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
 def _names(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
     """Hashes of ``length`` bytes at each of the rising starts."""
     out = np.zeros(len(starts), np.uint64)
+    powers, inverses = _powers(PIECE_BYTES + length)
     for at in range(0, len(data), PIECE_BYTES):
         low, high = np.searchsorted(starts, [at, at + PIECE_BYTES])
         if low == high:
             continue
         chars = np.frombuffer(data[at:at + PIECE_BYTES + length], np.uint8)
-        powers = np.cumprod(np.full(len(chars), np.uint64(_BASE)))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[chars] * powers)])
-        inverses = np.cumprod(np.full(len(chars), np.uint64(pow(_BASE, -1, 2**64))))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[chars] * powers[:len(chars)])])
         own = starts[low:high] - at
-        mixed = (sums[own + length] - sums[own]) * inverses[own]
-        out[low:high] = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        out[low:high] = _mixed((sums[own + length] - sums[own]) * inverses[own])
     return out
 
 
@@ -76,11 +93,39 @@ def _sampled(size: int, cover: tuple[int, tuple[int, ...]], room: int) -> np.nda
     return every[every <= size - room]
 
 
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` successive values."""
+    count, reach = len(values) - width + 1, 1
+    while 2 * reach <= width:
+        values, reach = np.minimum(values[:-reach], values[reach:]), 2 * reach
+    return np.minimum(values[:count], values[width - reach:width - reach + count])
+
+
+def _near_samples(size: int, samples: np.ndarray, period: int, length: int) -> np.ndarray:
+    """Where a passage may start that holds one of the repeated samples: up to a period before it."""
+    edges = np.zeros(size + 2, np.int32)
+    np.add.at(edges, np.maximum(samples - period + 1, 0), 1)
+    np.add.at(edges, samples + 1, -1)
+    return np.flatnonzero(np.cumsum(edges)[:max(size - length + 1, 0)])
+
+
+def _runs(data: bytes, starts: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """Runs of successive starts with one anchor: bounds, anchor, combined names, and whether a name occurs twice in the text."""
+    short = min(ANCHOR_BYTES, length)
+    anchors = _smallest(_names(data, np.arange(len(data) - short + 1), short), length - short + 1)[starts]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(starts) > 1) | (anchors[1:] != anchors[:-1])]))
+    names = _names(data, starts, length)
+    _, place, count = np.unique(names, return_inverse=True, return_counts=True)
+    last = np.append(first[1:], len(starts)) - 1
+    return {"begin": starts[first], "end": starts[last] + 1, "anchor": anchors[first].view(np.int64),
+            "names": np.add.reduceat(_mixed(names), first).view(np.int64), "twice": np.logical_or.reduceat(count[place] > 1, first)}
+
+
 def _repeated(named: DataFrame) -> DataFrame:
-    """row and its starts whose name occurs again: equal neighbours in the order of names."""
+    """row and start of every name that occurs again: equal neighbours in the order of names."""
     order = Window.partitionBy("name").orderBy("row", "start")
     both = named.withColumn("before", F.lag("row").over(order)).withColumn("after", F.lead("row").over(order))
-    return both.where("before IS NOT NULL OR after IS NOT NULL").groupBy("row").agg(F.collect_list("start").alias("starts"))
+    return both.where("before IS NOT NULL OR after IS NOT NULL").select("row", "start")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -90,42 +135,47 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     else, in the same document too; overlaps count. Null and short texts stay.
     """
     cover = next(difference_cover(q) for q in COVER_PRIMES if q * q + q + 1 <= max(length * 4 // 5, 7))
-    sample_length = length - cover[0] + 1
+    period = cover[0]
+    sample_length = length - period + 1
     if sample_length < 1:
         raise ValueError(f"passages of {length} bytes are too short")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data")).withColumn("row", F.monotonically_increasing_id())
 
+    def named(batch: pd.DataFrame, chosen: Iterator[np.ndarray], width: int) -> Iterator[pd.DataFrame]:
+        out, total = [], 0
+        for row, data, starts in zip(batch["row"], batch["data"], chosen):
+            out.append((row, starts, _names(data, starts, width).view(np.int64)))
+            total += len(starts)
+            if total >= STARTS_PER_BATCH:
+                yield pd.DataFrame(out, columns=["row", "starts", "names"])
+                out, total = [], 0
+        yield pd.DataFrame(out, columns=["row", "starts", "names"])
+
     def name_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            starts = [_sampled(len(data), cover, length - cover[0] + 1) for data in batch["data"]]
-            yield pd.DataFrame({"row": batch["row"], "starts": starts,
-                                "names": [_names(data, at, sample_length).view(np.int64) for data, at in zip(batch["data"], starts)]})
+            yield from named(batch, (_sampled(len(data), cover, sample_length) for data in batch["data"]), sample_length)
 
-    def name_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out, total = [], 0
+    def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row, data, samples in zip(batch["row"], batch["data"], batch["starts"]):
-                # A passage may start up to a period before a repeated sample.
-                edges = np.zeros(len(data) + 2, np.int32)
-                np.add.at(edges, np.maximum(np.asarray(samples) - cover[0] + 1, 0), 1)
-                np.add.at(edges, np.asarray(samples) + 1, -1)
-                starts = np.flatnonzero(np.cumsum(edges)[:max(len(data) - length + 1, 0)])
-                out.append((row, starts, _names(data, starts, length).view(np.int64)))
-                total += len(starts)
-                if total >= STARTS_PER_BATCH:
-                    yield pd.DataFrame(out, columns=["row", "starts", "names"])
-                    out, total = [], 0
-        yield pd.DataFrame(out, columns=["row", "starts", "names"])
+                starts = _near_samples(len(data), np.asarray(samples), period, length)
+                if len(starts):
+                    yield pd.DataFrame({"row": row} | _runs(data, starts, length))
+
+    def name_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            chosen = (np.concatenate([np.arange(r["begin"], r["end"]) for r in sorted(runs, key=lambda r: r["begin"])]) for runs in batch["runs"])
+            yield from named(batch, chosen, length)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for data, starts in zip(batch["data"], batch["starts"]):
+            for data, begins, ends in zip(batch["data"], batch["begins"], batch["ends"]):
                 edges = np.zeros(len(data) + 1, np.int64)
-                if starts is not None:
-                    np.add.at(edges, starts, 1)
-                    np.add.at(edges, np.asarray(starts) + length, -1)
+                if begins is not None:
+                    np.add.at(edges, begins, 1)
+                    np.add.at(edges, np.asarray(ends) + length - 1, -1)
                 gone = np.cumsum(edges)[:len(data)] > 0
                 spans = np.count_nonzero(np.diff(gone, prepend=False) & gone)
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
@@ -134,8 +184,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_removed": removed, "n_spans": spans, "kept": kept})
 
     schema = "row long, starts array<int>, names array<long>"
-    each = lambda named: named.select("row", F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("names").alias("name")))).toDF("row", "start", "name")
-    samples = materialize(_repeated(each(rows.select("row", "data").mapInPandas(name_samples, schema))))
-    passages = materialize(_repeated(each(rows.join(samples, "row").select("row", "data", "starts").mapInPandas(name_passages, schema))))
-    return rows.join(passages, "row", "left").select("doc_id", "data", "starts").mapInPandas(
+    each = lambda found: found.select("row", F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("names").alias("name")))).toDF("row", "start", "name")
+    samples = _repeated(each(rows.mapInPandas(name_samples, schema))).groupBy("row").agg(F.collect_list("start").alias("starts"))
+    runs = materialize(rows.join(samples, "row").mapInPandas(
+        find_runs, "row long, begin int, end int, anchor long, names long, twice boolean"))
+    kinds = materialize(runs.groupBy("anchor", "names").agg(
+        F.count("*").alias("copies"), F.min(F.struct("row", "begin", "end")).alias("one"), F.max("twice").alias("twice")))
+    copied = runs.join(kinds.where("copies > 1").select("anchor", "names"), ["anchor", "names"], "left_semi").select("row", "begin", "end")
+    differing = kinds.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("differs"))
+    single = kinds.join(differing, "anchor", "left").where("differs OR (twice AND copies = 1)").select("one.*")
+    single = single.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
+    edges = _repeated(each(rows.join(single, "row").mapInPandas(name_starts, schema)))
+    passages = copied.unionByName(edges.select("row", F.col("start").alias("begin"), (F.col("start") + 1).alias("end")))
+    passages = passages.groupBy("row").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
+    return rows.join(passages, "row", "left").mapInPandas(
         cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
