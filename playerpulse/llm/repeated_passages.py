@@ -121,9 +121,24 @@ def _runs(data: bytes, starts: np.ndarray, length: int) -> dict[str, np.ndarray]
             "names": np.add.reduceat(_mixed(names), first).view(np.int64), "twice": np.logical_or.reduceat(count[place] > 1, first)}
 
 
+def _stacked(parts: Iterator[tuple[int, dict[str, np.ndarray]]]) -> Iterator[pd.DataFrame]:
+    """The columns found for each row, stacked into tables of bounded size."""
+    rows, found, total = [], [], 0
+    for row, columns in parts:
+        size = len(next(iter(columns.values())))
+        rows.append(np.full(size, row))
+        found.append(columns)
+        total += size
+        if total >= STARTS_PER_BATCH:
+            yield pd.DataFrame({"row": np.concatenate(rows)} | {c: np.concatenate([f[c] for f in found]) for c in columns})
+            rows, found, total = [], [], 0
+    if found:
+        yield pd.DataFrame({"row": np.concatenate(rows)} | {c: np.concatenate([f[c] for f in found]) for c in found[0]})
+
+
 def _repeated(named: DataFrame) -> DataFrame:
     """row and start of every name that occurs again: equal neighbours in the order of names."""
-    order = Window.partitionBy("name").orderBy("row", "start")
+    order = Window.partitionBy("name").orderBy("name")
     both = named.withColumn("before", F.lag("row").over(order)).withColumn("after", F.lead("row").over(order))
     return both.where("before IS NOT NULL OR after IS NOT NULL").select("row", "start")
 
@@ -143,14 +158,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     rows = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data")).withColumn("row", F.monotonically_increasing_id())
 
     def named(batch: pd.DataFrame, chosen: Iterator[np.ndarray], width: int) -> Iterator[pd.DataFrame]:
-        out, total = [], 0
-        for row, data, starts in zip(batch["row"], batch["data"], chosen):
-            out.append((row, starts, _names(data, starts, width).view(np.int64)))
-            total += len(starts)
-            if total >= STARTS_PER_BATCH:
-                yield pd.DataFrame(out, columns=["row", "starts", "names"])
-                out, total = [], 0
-        yield pd.DataFrame(out, columns=["row", "starts", "names"])
+        return _stacked((row, {"start": starts.astype(np.int32), "name": _names(data, starts, width).view(np.int64)})
+                        for row, data, starts in zip(batch["row"], batch["data"], chosen))
 
     def name_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -158,10 +167,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
 
     def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, data, samples in zip(batch["row"], batch["data"], batch["starts"]):
-                starts = _near_samples(len(data), np.asarray(samples), period, length)
-                if len(starts):
-                    yield pd.DataFrame({"row": row} | _runs(data, starts, length))
+            starts = (_near_samples(len(data), np.asarray(samples), period, length) for data, samples in zip(batch["data"], batch["starts"]))
+            yield from _stacked((row, _runs(data, at, length)) for row, data, at in zip(batch["row"], batch["data"], starts) if len(at))
 
     def name_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -183,9 +190,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
             n_bytes, removed, spans, kept = zip(*out) if out else ((),) * 4
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_removed": removed, "n_spans": spans, "kept": kept})
 
-    schema = "row long, starts array<int>, names array<long>"
-    each = lambda found: found.select("row", F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("names").alias("name")))).toDF("row", "start", "name")
-    samples = _repeated(each(rows.mapInPandas(name_samples, schema))).groupBy("row").agg(F.collect_list("start").alias("starts"))
+    schema = "row long, start int, name long"
+    samples = _repeated(rows.mapInPandas(name_samples, schema)).groupBy("row").agg(F.collect_list("start").alias("starts"))
     runs = materialize(rows.join(samples, "row").mapInPandas(
         find_runs, "row long, begin int, end int, anchor long, names long, twice boolean"))
     kinds = materialize(runs.groupBy("anchor", "names").agg(
@@ -194,7 +200,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     differing = kinds.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("differs"))
     single = kinds.join(differing, "anchor", "left").where("differs OR (twice AND copies = 1)").select("one.*")
     single = single.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
-    edges = _repeated(each(rows.join(single, "row").mapInPandas(name_starts, schema)))
+    edges = _repeated(rows.join(single, "row").mapInPandas(name_starts, schema))
     passages = copied.unionByName(edges.select("row", F.col("start").alias("begin"), (F.col("start") + 1).alias("end")))
     passages = passages.groupBy("row").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     return rows.join(passages, "row", "left").mapInPandas(
