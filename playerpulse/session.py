@@ -16,6 +16,7 @@ import zipfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", app_name: str = "playerpulse",
@@ -83,11 +84,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and cut its lineage.
 
-    Used for per-player tables that several jobs read in turn; a lost
-    executor then re-reads the checkpoint instead of recomputing the plan.
+    Used for tables that several jobs read in turn; a lost executor then
+    re-reads the checkpoint instead of recomputing the plan. The shuffle
+    files that led to it are no longer needed and are freed at once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(FREE_SHUFFLES_CONF, "false")
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        # A new query, since a query keeps the setting it was made under.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(FREE_SHUFFLES_CONF, before)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
