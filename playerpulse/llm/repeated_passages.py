@@ -8,10 +8,10 @@ order show where repeats can lie. The remaining suffixes are merged in around
 those places alone: their first ``length`` bytes are named and compared.
 
 Most of these places are copies of each other, so suffixes are first compared
-in runs. A run holds successive starts whose passages have the same smallest
-short hash, its anchor; equal passages have equal anchors. Runs with the same
-names are copies as a whole. Only where an anchor has runs that differ, at the
-edges of repeats, are single suffixes sorted by name, one run of each kind.
+in runs. A run holds successive starts whose passages have the same key; equal
+passages have equal keys. Runs with the same names are copies as a whole. Only
+where runs of one key differ does one run of each kind go on, first to shorter
+runs by a finer key and at last to single suffixes, sorted by name.
 
 Suffix prefixes are named by 64-bit hashes of their bytes. Documents are
 numbered in the order in which Spark reads them. Every step reads the same
@@ -21,8 +21,8 @@ same, and one shuffle of the texts can serve several steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 from itertools import product
 
 import numpy as np
@@ -37,6 +37,7 @@ COVER_PRIMES = (17, 13, 11, 7, 5, 3, 2)
 PIECE_BYTES = 2_000_000
 STARTS_PER_BATCH = 500_000
 ANCHOR_BYTES = 16
+FINE_STEP = 32
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(9).integers(0, 2**64, 256, np.uint64)
@@ -101,23 +102,37 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:count], values[width - reach:width - reach + count])
 
 
-def _near_samples(size: int, samples: np.ndarray, period: int, length: int) -> np.ndarray:
-    """Where a passage may start that holds one of the repeated samples: up to a period before it."""
-    edges = np.zeros(size + 2, np.int32)
-    np.add.at(edges, np.maximum(samples - period + 1, 0), 1)
-    np.add.at(edges, samples + 1, -1)
-    return np.flatnonzero(np.cumsum(edges)[:max(size - length + 1, 0)])
+def _coarse_keys(data: bytes, length: int) -> np.ndarray:
+    """Per start of a passage, the smallest hash of a few successive bytes in it: long runs."""
+    short = min(ANCHOR_BYTES, length)
+    return _smallest(_names(data, np.arange(len(data) - short + 1), short), length - short + 1)
 
 
-def _runs(data: bytes, starts: np.ndarray, length: int) -> dict[str, np.ndarray]:
-    """Runs of successive starts with one anchor: bounds, anchor, combined names, and whether a name occurs twice in the text."""
-    short = min(ANCHOR_BYTES, length)
-    anchors = _smallest(_names(data, np.arange(len(data) - short + 1), short), length - short + 1)[starts]
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(starts) > 1) | (anchors[1:] != anchors[:-1])]))
+def _fine_keys(data: bytes, length: int) -> np.ndarray:
+    """Per start of a passage, the sum of some hashes of longer strings in it: short runs that most edits tell apart."""
+    wide = max(length // 6, 1)
+    hashes = _names(data, np.arange(len(data) - wide + 1), wide)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(hashes % np.uint64(FINE_STEP) == 0, _mixed(hashes), np.uint64(0)))])
+    return sums[length - wide + 1:] - sums[:len(data) - length + 1]
+
+
+def _starts(size: int, begins: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Every start of a whole passage that lies in one of the ranges."""
+    count = max(size - length + 1, 0)
+    edges = np.zeros(count + 1, np.int64)
+    np.add.at(edges, np.clip(begins, 0, count), 1)
+    np.add.at(edges, np.clip(ends, 0, count), -1)
+    return np.flatnonzero(np.cumsum(edges)[:count])
+
+
+def _runs(data: bytes, starts: np.ndarray, keys: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """Runs of successive starts with one key: bounds, key, combined names, and whether a name occurs twice in the text."""
+    keys = keys[starts]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(starts) > 1) | (keys[1:] != keys[:-1])]))
     names = _names(data, starts, length)
     _, place, count = np.unique(names, return_inverse=True, return_counts=True)
     last = np.append(first[1:], len(starts)) - 1
-    return {"begin": starts[first], "end": starts[last] + 1, "anchor": anchors[first].view(np.int64),
+    return {"begin": starts[first].astype(np.int32), "end": (starts[last] + 1).astype(np.int32), "key": keys[first].view(np.int64),
             "names": np.add.reduceat(_mixed(names), first).view(np.int64), "twice": np.logical_or.reduceat(count[place] > 1, first)}
 
 
@@ -143,6 +158,20 @@ def _repeated(named: DataFrame) -> DataFrame:
     return both.where("before IS NOT NULL OR after IS NOT NULL").select("row", "start")
 
 
+def _ranges(found: DataFrame) -> DataFrame:
+    """All ranges of starts of each row."""
+    return found.groupBy("row").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
+
+
+def _compared(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ranges that are copies as a whole, and those to compare more closely: one of each kind where kinds share a key."""
+    kinds = materialize(runs.groupBy("key", "names").agg(
+        F.count("*").alias("copies"), F.min(F.struct("row", "begin", "end")).alias("one"), F.max("twice").alias("twice")))
+    copied = runs.join(kinds.where("copies > 1").select("key", "names"), ["key", "names"], "left_semi").select("row", "begin", "end")
+    shared = kinds.groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("shared"))
+    return copied, kinds.join(shared, "key", "left").where("shared OR (twice AND copies = 1)").select("one.*")
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) of every row's whole text.
 
@@ -165,15 +194,19 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
         for batch in batches:
             yield from named(batch, (_sampled(len(data), cover, sample_length) for data in batch["data"]), sample_length)
 
-    def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            starts = (_near_samples(len(data), np.asarray(samples), period, length) for data, samples in zip(batch["data"], batch["starts"]))
-            yield from _stacked((row, _runs(data, at, length)) for row, data, at in zip(batch["row"], batch["data"], starts) if len(at))
+    def chosen(batch: pd.DataFrame) -> Iterator[np.ndarray]:
+        return (_starts(len(data), begins, ends, length) for data, begins, ends in zip(batch["data"], batch["begins"], batch["ends"]))
+
+    def runs_by(keys_of: Callable[[bytes, int], np.ndarray]):
+        def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield from _stacked((row, _runs(data, starts, keys_of(data, length), length))
+                                    for row, data, starts in zip(batch["row"], batch["data"], chosen(batch)) if len(starts))
+        return find_runs
 
     def name_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            chosen = (np.concatenate([np.arange(r["begin"], r["end"]) for r in sorted(runs, key=lambda r: r["begin"])]) for runs in batch["runs"])
-            yield from named(batch, chosen, length)
+            yield from named(batch, chosen(batch), length)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -191,17 +224,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_removed": removed, "n_spans": spans, "kept": kept})
 
     schema = "row long, start int, name long"
-    samples = _repeated(rows.mapInPandas(name_samples, schema)).groupBy("row").agg(F.collect_list("start").alias("starts"))
-    runs = materialize(rows.join(samples, "row").mapInPandas(
-        find_runs, "row long, begin int, end int, anchor long, names long, twice boolean"))
-    kinds = materialize(runs.groupBy("anchor", "names").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row", "begin", "end")).alias("one"), F.max("twice").alias("twice")))
-    copied = runs.join(kinds.where("copies > 1").select("anchor", "names"), ["anchor", "names"], "left_semi").select("row", "begin", "end")
-    differing = kinds.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("differs"))
-    single = kinds.join(differing, "anchor", "left").where("differs OR (twice AND copies = 1)").select("one.*")
-    single = single.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
-    edges = _repeated(rows.join(single, "row").mapInPandas(name_starts, schema))
-    passages = copied.unionByName(edges.select("row", F.col("start").alias("begin"), (F.col("start") + 1).alias("end")))
-    passages = passages.groupBy("row").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
+    samples = _repeated(rows.mapInPandas(name_samples, schema))
+    # A passage may start up to a period before a repeated sample.
+    near = samples.select("row", (F.col("start") - period + 1).alias("begin"), (F.col("start") + 1).alias("end"))
+    repeated = []
+    for keys_of in (_coarse_keys, _fine_keys):
+        runs = materialize(rows.join(_ranges(near), "row").mapInPandas(
+            runs_by(keys_of), "row long, begin int, end int, key long, names long, twice boolean"))
+        copied, near = _compared(runs)
+        repeated.append(copied)
+    single = _repeated(rows.join(_ranges(near), "row").mapInPandas(name_starts, schema))
+    repeated.append(single.select("row", F.col("start").alias("begin"), (F.col("start") + 1).alias("end")))
+    passages = materialize(_ranges(reduce(DataFrame.unionByName, repeated)))
     return rows.join(passages, "row", "left").mapInPandas(
         cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
