@@ -39,6 +39,11 @@ def strip_whitespace(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
+def quoted(name: str) -> str:
+    """A column name as a reference, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def clean_player_id(c: Column | str) -> Column:
     """Player id without surrounding whitespace; null when nothing is left."""
     stripped = strip_whitespace(c)

@@ -50,7 +50,7 @@ def parse_layout(text: Column, layout: str) -> Column:
     seconds = parts.get("ss", F.lit(0))
     built = F.try_make_timestamp_ntz(parts["yyyy"], parts["MM"], parts["dd"], parts["HH"], parts["mm"],
                                      seconds.cast("decimal(8,6)"))
-    return F.when(text.rlike(regex), built)
+    return F.when(text.rlike(regex) & (seconds < 60), built)
 
 
 def parse_timestamp(text: Column, day_first: bool = False) -> Column:

@@ -20,8 +20,6 @@ HISTOGRAM_BINS = 30
 # Channels shown first in the hour-by-channel matrix, in this order; the
 # rest follow in ascending order.
 LEADING_CHANNELS = ("Web", "USSD")
-# Most distinct channels the hour-by-channel matrix accepts as columns.
-MAX_CHANNELS = 1000
 TOP_GAMES = 10
 PREVIEW_ROWS = 10
 # Relative standard deviation of the approximate distinct counts.
@@ -94,31 +92,22 @@ def daily_stake_prize(plays: DataFrame) -> DataFrame:
         F.sum("prize").cast(MONEY_SUM).alias("total_prize"))
 
 
-def channel_order(channels: list[str]) -> list[str]:
-    """Matrix column order: leading channels that are present, then the rest sorted."""
-    lead = [c for c in LEADING_CHANNELS if c in channels]
-    return lead + sorted(c for c in channels if c not in LEADING_CHANNELS)
-
-
 def hour_channel_matrix(plays: DataFrame) -> DataFrame:
     """Plays per (hour of day, channel), zero-filled over observed hours.
 
-    The channel list is small metadata read with one distinct query. The
-    zero-filled matrix is one grouped pass per hour with a conditional
-    count per channel, turned into rows with ``inline``; no cross join.
+    ``column_order`` puts the leading channels first, then the rest in
+    ascending order. Plays are counted in one grouped pass; after that there
+    is one row per channel, with at most 24 counts.
     """
-    rows = plays.select("access_channel").distinct().limit(MAX_CHANNELS + 1).collect()
-    if len(rows) > MAX_CHANNELS:
-        raise ValueError(f"more than {MAX_CHANNELS} distinct access channels; the matrix would be unreadable")
-    ordered = channel_order([r[0] for r in rows])
-    if not ordered:
-        return plays.sparkSession.createDataFrame(
-            [], "hour int, access_channel string, plays bigint, column_order int")
-    hourly = plays.groupBy(F.hour("timestamp").alias("hour")).agg(
-        *[F.count(F.when(F.col("access_channel") == c, F.lit(1))).alias(f"c{i}") for i, c in enumerate(ordered)])
-    cells = F.array(*[F.struct(F.lit(c).alias("access_channel"), F.col(f"c{i}").alias("plays"),
-                               F.lit(i + 1).alias("column_order")) for i, c in enumerate(ordered)])
-    return hourly.select("hour", F.inline(cells))
+    counts = plays.groupBy("access_channel", F.hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    channels = counts.groupBy("access_channel").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("by_hour"), F.expr("bit_or(shiftleft(1, hour))").alias("hours"))
+    lead = F.coalesce(*[F.when(F.col("access_channel") == c, i) for i, c in enumerate(LEADING_CHANNELS)], F.lit(len(LEADING_CHANNELS)))
+    ordered = channels.withColumn("column_order", F.row_number().over(Window.orderBy(lead, "access_channel")))
+    seen = ordered.withColumn("hours", F.bit_or("hours").over(Window.partitionBy()))
+    hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.getbit("hours", h) == 1)
+    cells = seen.select(F.explode(hours).alias("hour"), "access_channel", "by_hour", "column_order")
+    return cells.select("hour", "access_channel", F.coalesce(F.try_element_at("by_hour", F.col("hour")), F.lit(0)).cast("long").alias("plays"), "column_order")
 
 
 def channel_share(plays: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Per-player wallet totals, one column pair per wallet action.
 
-The action list is small metadata: it is either given or discovered with
-one distinct query whose size is checked before use. Totals are
+The actions become column names, so they are either given or read with one
+distinct query. Totals are
 conditional aggregates in a single grouped pass, so a wide pivot costs no
 more shuffles than a plain group-by.
 """
@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerpulse.functions.text import UNICODE_WHITESPACE_SQL as WS, strip_whitespace
+from playerpulse.functions.text import UNICODE_WHITESPACE_SQL as WS, quoted, strip_whitespace
 from playerpulse.operators.activity import MONEY_SUM, known_players
 from playerpulse.operators.cleaning import CLEAN_PLAYS_SQL, CLEAN_WALLET_SQL
 
 # Wallet actions assumed when the wallet is empty.
 DEFAULT_ACTIONS = ("deposit", "withdrawal")
-# Upper bound on distinct actions; each one adds two feature columns.
-MAX_ACTIONS = 200
 
 
 def action_key(c: str = "action"):
@@ -28,9 +26,7 @@ def action_key(c: str = "action"):
 
 def wallet_actions(wallet: DataFrame) -> list[str]:
     """Distinct action keys in ``wallet``, sorted; the defaults when empty."""
-    rows = wallet.select(action_key().alias("a")).distinct().limit(MAX_ACTIONS + 1).collect()
-    if len(rows) > MAX_ACTIONS:
-        raise ValueError(f"more than {MAX_ACTIONS} distinct wallet actions; pass the actions to pivot")
+    rows = wallet.select(action_key().alias("a")).distinct().collect()
     found = sorted(r["a"] for r in rows if r["a"] is not None)
     return found or list(DEFAULT_ACTIONS)
 
@@ -52,7 +48,8 @@ def wallet_pivot(wallet: DataFrame, actions: list[str] | None = None) -> DataFra
 def attach_wallet_totals(players: DataFrame, pivot: DataFrame) -> DataFrame:
     """Left-join wallet totals onto players; players without wallet rows get 0."""
     cols = [c for c in pivot.columns if c != "player_id"]
-    return players.join(pivot, "player_id", "left").fillna(0, subset=cols)
+    joined = players.join(pivot, "player_id", "left")
+    return joined.select(*[quoted(c) for c in players.columns], *[F.coalesce(quoted(c), F.lit(0)).alias(c) for c in cols])
 
 
 def player_wallet_totals(plays: DataFrame, wallet: DataFrame, actions: list[str] | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playerpulse.functions.text import quoted
 from playerpulse.functions.timefn import whole_days
 from playerpulse.operators.binning import quantile_bin_sql
 from playerpulse.operators.cleaning import CLEAN_PLAYS_SQL
@@ -94,7 +95,7 @@ def player_features(plays: DataFrame, wallet: DataFrame, actions: list[str] | No
         **rfm_scores(base, rules=rules),
         "Monetary_Adjusted": adjusted,
     }).withColumn("RFM_Segment", rfm_segment(F.col("R_score"), F.col("F_score"), F.col("M_score")))
-    return out.select(*feature_columns(actions))
+    return out.select(*map(quoted, feature_columns(actions)))
 
 
 def recency_score(plays: DataFrame) -> DataFrame:

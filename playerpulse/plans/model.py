@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playerpulse.functions.text import quoted
 from playerpulse.operators.recency import recency_churn
 from playerpulse.operators.wallet import pivot_columns, wallet_actions
 from playerpulse.plans.features import player_base
@@ -69,7 +70,7 @@ def feature_values(df: DataFrame, names: list[str]) -> tuple[list[Column], list[
         if n not in types:
             values.append(F.lit(0.0))
             continue
-        c, t = F.col(n), types[n]
+        c, t = F.col(quoted(n)), types[n]
         if isinstance(t, T.BooleanType):
             v = c.cast("int").cast("double")
         elif isinstance(t, T.StringType):
@@ -113,7 +114,7 @@ def cutoff_training_set(plays: DataFrame, wallet: DataFrame, cutoff: datetime.da
 
 def fit_churn_model(training: DataFrame, names: list[str]) -> PipelineModel:
     """Fit the assembler + random forest pipeline on rows with a ``label`` column."""
-    assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[quoted(n) if "." in n else n for n in names], outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=8,
                                     minInstancesPerNode=5, seed=MODEL_SEED)
     return Pipeline(stages=[assembler, forest]).fit(training)
@@ -121,7 +122,7 @@ def fit_churn_model(training: DataFrame, names: list[str]) -> PipelineModel:
 
 def feature_names(model: PipelineModel) -> list[str]:
     """The model's feature names, in the order it was trained on."""
-    return list(model.stages[0].getInputCols())
+    return [n[1:-1].replace("``", "`") if n.startswith("`") else n for n in model.stages[0].getInputCols()]
 
 
 def score(df: DataFrame, model: PipelineModel) -> tuple[DataFrame, list[str]]:
@@ -143,10 +144,12 @@ def score(df: DataFrame, model: PipelineModel) -> tuple[DataFrame, list[str]]:
                                         forest.rawPredictionCol: "__raw",
                                         forest.probabilityCol: "__probability",
                                         forest.predictionCol: "__prediction"})
-    proba = vector_to_array(F.col("__probability"))[1]
-    out = scored.select(*base.columns, proba.alias("prediction_proba"))
+    # A model that saw no churned player has no class 1.
+    proba = F.coalesce(F.get(vector_to_array(F.col("__probability")), F.lit(1)), F.lit(0.0))
+    own = [quoted(c) for c in base.columns]
+    out = scored.select(*own, proba.alias("prediction_proba"))
     out = out.withColumn("prediction", (F.col("prediction_proba") > 0.5).cast("int"))
-    return out.select(*base.columns, "prediction", "prediction_proba"), missing
+    return out.select(*own, "prediction", "prediction_proba"), missing
 
 
 def train_churn_model(spark: SparkSession, plays: DataFrame, wallet: DataFrame, model_path: str,

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.operators.activity import MONEY_SUM, known_players
-from playerpulse.session import join_path
+from playerpulse.session import join_path, read_if_written
 
 TOTALS_SCHEMA = ("player_id string, first_play_date timestamp_ntz, last_play_date timestamp_ntz, "
                  "num_plays bigint, total_stake decimal(28,2), total_prize decimal(28,2)")
@@ -38,10 +38,8 @@ def batch_totals(plays: DataFrame) -> DataFrame:
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(COMMITS_SCHEMA).parquet(join_path(root, "commits"))
-    except Exception:
-        return spark.createDataFrame([], COMMITS_SCHEMA)
+    written = read_if_written(spark, join_path(root, "commits"), COMMITS_SCHEMA)
+    return spark.createDataFrame([], COMMITS_SCHEMA) if written is None else written
 
 
 def _new_folder(root: str, version: int) -> str:

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -112,6 +113,16 @@ def join_path(base: str, *parts: str) -> str:
     return out
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str):
+    """The Parquet table at ``path``, or None where nothing was written yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open the path."""
     if path.startswith("file://"):

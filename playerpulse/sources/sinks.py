@@ -15,6 +15,10 @@ from playerpulse.sources.versions import latest_version, write_version
 # ISO timestamps with microseconds, so exported times read back unchanged.
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Nulls are written as nothing and empty strings as two quotes. The reader gives
+# this name to the former, so that it tells them apart.
+UNQUOTED_EMPTY = "\x00null"
+
 
 def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the new current version of the table at ``path`` and read it back."""
@@ -34,7 +38,8 @@ def export_csv(df: DataFrame, path: str) -> str:
     Timestamps are ISO formatted. The files form a new version of the
     export at ``path``; returns the folder holding them.
     """
-    return write_version(df, path, "csv", header=True, encoding="UTF-8",
+    return write_version(df, path, "csv", header=True, encoding="UTF-8", escape='"',
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                          timestampNTZFormat=ISO_TIMESTAMP, timestampFormat=ISO_TIMESTAMP)
 
 
@@ -43,6 +48,8 @@ def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema)
             .option("header", True)
             .option("encoding", "UTF-8")
+            .option("escape", '"')
+            .option("nullValue", UNQUOTED_EMPTY)
             .option("timestampNTZFormat", ISO_TIMESTAMP)
             .option("timestampFormat", ISO_TIMESTAMP)
             .option("mode", "FAILFAST")

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.session import join_path
+from playerpulse.session import join_path, read_if_written
 
 LOG = "_versions"
 LOG_SCHEMA = "committed_ms long, folder string"
@@ -35,9 +35,8 @@ def commit_version(spark: SparkSession, path: str, folder: str) -> None:
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest committed version folder of ``path``, or None."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(join_path(path, LOG))
-    except Exception:
+    log = read_if_written(spark, join_path(path, LOG), LOG_SCHEMA)
+    if log is None:
         return None
     row = log.orderBy(F.desc("committed_ms"), F.desc("folder")).select("folder").first()
     return None if row is None else row["folder"]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.session import join_path
+from playerpulse.session import join_path, read_if_written
 from playerpulse.sources.versions import latest_version, write_version
 
 BATCH_COLUMN = "batch_id"
@@ -46,10 +46,8 @@ def _rows(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, int]:
         base = spark.read.schema(typed).parquet(base_folder)
         upto = base.agg(F.max(BATCH_COLUMN)).first()[0]
         upto = -1 if upto is None else upto
-    try:
-        batches = spark.read.schema(typed).parquet(path).where(F.col(BATCH_COLUMN) > upto)
-    except Exception:
-        batches = spark.createDataFrame([], typed)
+    written = read_if_written(spark, path, typed)
+    batches = spark.createDataFrame([], typed) if written is None else written.where(F.col(BATCH_COLUMN) > upto)
     return (batches if base is None else base.unionByName(batches)), upto
 
 
