@@ -94,15 +94,16 @@ def first_win(plays: DataFrame) -> DataFrame:
 def plays_after_first_win(plays: DataFrame) -> DataFrame:
     """Plays strictly after the first win, per player who won.
 
-    Plays are first folded to (player, time) counts so repeated and
-    same-instant rows cross the join once; the join on player id is left to
-    adaptive execution, which splits a hot player's partition.
+    Days after the win add up from counts per (player, date). Single times are
+    compared only on the day of the win, joined on (player, date), so no task
+    holds all plays of a very active player.
     """
-    wins = first_win(plays)
-    per_instant = known_players(plays).groupBy("player_id", "timestamp").agg(F.count(F.lit(1)).alias("n"))
-    later = (per_instant.join(wins, "player_id")
-             .where(F.col("timestamp") > F.col("first_win_date")))
-    return later.groupBy("player_id").agg(F.sum("n").alias("plays_after_win_count"))
+    wins = first_win(plays).withColumn("day", F.to_date("first_win_date"))
+    dated = known_players(plays).select("player_id", "timestamp", F.to_date("timestamp").alias("day"))
+    per_day = dated.groupBy("player_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    later_days = per_day.join(wins.withColumnRenamed("day", "win_day"), "player_id").where("day > win_day").select("player_id", "n")
+    same_day = dated.join(wins, ["player_id", "day"]).where("timestamp > first_win_date").select("player_id", F.lit(1).cast("long").alias("n"))
+    return later_days.unionByName(same_day).groupBy("player_id").agg(F.sum("n").alias("plays_after_win_count"))
 
 
 def reactivation_flag(plays: DataFrame) -> DataFrame:
