@@ -5,8 +5,8 @@ similarity of at least 0.8. Such sets must share one of their rarest
 shingles, so each document is looked up only by a prefix of its set in
 rare-first order. Candidates that meet at a shingle pass a length filter and a
 positional filter (enough shingles must remain after the meeting point), then
-a suffix filter that bounds the overlap from the sets' spread over hash
-ranges, and are verified once by intersecting the whole sets.
+a suffix filter that bounds the overlap from a bitmap of each set, and are
+verified once by intersecting the whole sets.
 
 Groups of similar documents would give all pairs if each prefix list were
 expanded. Only connected components matter, so lists are worked off in rounds:
@@ -35,7 +35,7 @@ SHINGLE_WORDS = 5
 COUNTER_BITS = 18
 COUNTER_SLICES = 64
 PIECE_BYTES = 1_000_000
-SUFFIX_RANGES = 16
+BITMAP_BITS = 2048
 HUB_GROWTH = 16
 # Lists up to this length are compared in full in the first round.
 SHORT_LIST = 8
@@ -146,14 +146,27 @@ def _node(shingles: np.ndarray) -> int:
     return int(_mixed(np.array([_mixed(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def _spread(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles fall in each of a few equal hash ranges."""
-    edges = np.arange(1, SUFFIX_RANGES, dtype=np.uint64) * np.uint64(2**64 // SUFFIX_RANGES)
-    return np.diff(np.searchsorted(shingles, edges), prepend=0, append=len(shingles)).astype(np.int32)
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit for every hash value, modulo the number of bits, that the set holds."""
+    bits = np.zeros(BITMAP_BITS, bool)
+    bits[(shingles % np.uint64(BITMAP_BITS)).view(np.int64)] = True
+    return np.packbits(bits).view(np.int64)
+
+
+def _may_link(pairs: DataFrame) -> DataFrame:
+    """The pairs whose bitmaps leave room for enough common shingles.
+
+    Each bit that only one set has stands for a shingle that the other lacks.
+    """
+    def shared_at_most(own: str, other: str):
+        lacking = F.zip_with(f"{own}_bitmap", f"{other}_bitmap", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.col(f"{own}_size") - F.aggregate(lacking, F.lit(0), lambda total, n: total + n)
+
+    return pairs.where(9 * F.least(shared_at_most("a", "b"), shared_at_most("b", "a")) >= 4 * (F.col("a_size") + F.col("b_size")))
 
 
 def _prefixes(docs: DataFrame) -> DataFrame:
-    """doc_id, set size and node (null without words); once per task and node also its prefix and spread."""
+    """doc_id, set size and node (null without words); once per task and node also its prefix and bitmap."""
     counters = docs.sparkSession.sparkContext.broadcast(shingle_counters(docs))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,7 +174,7 @@ def _prefixes(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for shingles in shingle_sets(batch["text"].tolist()):
-                size, prefix, spread = len(shingles), None, None
+                size, prefix, bitmap = len(shingles), None, None
                 node = _node(shingles) if size else None
                 if size and node not in seen:
                     seen.add(node)
@@ -169,13 +182,13 @@ def _prefixes(docs: DataFrame) -> DataFrame:
                     length = size - (4 * size + 4) // 5 + 1
                     # Stable, so shingles of equal rarity keep the order of their hashes.
                     prefix = shingles[np.argsort(rarity, kind="stable")[:length]].view(np.int64)
-                    spread = _spread(shingles)
-                rows.append((size, node, prefix, spread))
-            size, node, prefix, spread = zip(*rows) if rows else ((), (), (), ())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": size, "node": pd.array(node, "Int64"), "prefix": prefix, "spread": spread})
+                    bitmap = _bitmap(shingles)
+                rows.append((size, node, prefix, bitmap))
+            size, node, prefix, bitmap = zip(*rows) if rows else ((), (), (), ())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": size, "node": pd.array(node, "Int64"), "prefix": prefix, "bitmap": bitmap})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(look_up, f"doc_id {id_type}, size int, node long, prefix array<long>, spread array<int>")
+    return docs.select("doc_id", "text").mapInPandas(look_up, f"doc_id {id_type}, size int, node long, prefix array<long>, bitmap array<long>")
 
 
 def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -227,7 +240,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
                         # Alone in its list, or too far in size from both neighbours: no link can start here.
                         .where("(5 * shorter >= 4 * size OR 5 * size >= 4 * longer) AND NOT before <=> node")
                         .drop("before", "after", "shorter", "longer"))
-    spreads = placed.where("prefix IS NOT NULL").select("node", "spread").dropDuplicates(["node"])
+    bitmaps = materialize(placed.where("prefix IS NOT NULL").select("node", "size", "bitmap").dropDuplicates(["node"]))
     longest = lists.agg(F.max("rank")).first()[0] or 0
     components, links, checked = None, None, None
     low, high = 0, 1
@@ -244,14 +257,10 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         pairs = hubs.join(live.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.rank") < F.col("y.rank"))).where(
             (F.col("x.component") != F.col("y.component")) & (5 * F.col("x.size") >= 4 * F.col("y.size"))
             & (9 * left >= 4 * (F.col("x.size") + F.col("y.size")))).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-        spread_of = lambda side: spreads.select(F.col("node").alias(side), F.col("spread").alias(f"{side}_spread"))
-        total = lambda counts: F.aggregate(counts, F.lit(0), lambda sum_, n: sum_ + n)
-        common = total(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)))
-        pairs = pairs.join(spread_of("a"), "a").join(spread_of("b"), "b").where(
-            9 * common >= 4 * (total("a_spread") + total("b_spread"))).select("a", "b").distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
+        bitmap_of = lambda side: bitmaps.select(*[F.col(c).alias(f"{side}_{c}") for c in ("size", "bitmap")], F.col("node").alias(side))
+        pairs = materialize(_may_link(pairs.join(bitmap_of("a"), "a").join(bitmap_of("b"), "b")).select("a", "b"))
         if not pairs.isEmpty():
             met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
             members = materialize(placed.join(met, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
@@ -267,7 +276,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         if low == 0:
             lists = materialize(lists.where(F.col("length") > SHORT_LIST))
         low, high = high, high * HUB_GROWTH
-    rows = placed.drop("prefix")
+    rows = placed.drop("prefix", "bitmap")
     rows = rows.withColumn("component", F.col("node")) if components is None else rows.join(
         components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
