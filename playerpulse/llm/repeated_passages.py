@@ -14,13 +14,14 @@ where runs of one key differ does one run of each kind go on, first to shorter
 runs by a finer key and at last to single suffixes, sorted by name.
 
 Suffix prefixes are named by 64-bit hashes of their bytes. Documents are
-numbered in the order in which Spark reads them. Every step reads the same
-columns, so that the plan below the numbers, and with it the order, stays the
-same, and one shuffle of the texts can serve several steps.
+numbered in the order in which Spark reads them. That order can change from one
+read to the next, so the numbers are written once, together with the compressed
+texts, and every step reads what was written.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 from itertools import product
@@ -151,6 +152,21 @@ def _stacked(parts: Iterator[tuple[int, dict[str, np.ndarray]]]) -> Iterator[pd.
         yield pd.DataFrame({"row": np.concatenate(rows)} | {c: np.concatenate([f[c] for f in found]) for c in found[0]})
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """row, doc_id and data (the compressed text) of every document, written once so that the numbers stay."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(data=[zlib.compress(data, 1) for data in batch["data"]])
+
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return materialize(texts.mapInPandas(pack, f"row long, doc_id {id_type}, data binary"))
+
+
+def _texts(batch: pd.DataFrame) -> Iterator[bytes]:
+    return map(zlib.decompress, batch["data"])
+
+
 def _repeated(named: DataFrame) -> DataFrame:
     """row and start of every name that occurs again: equal neighbours in the order of names."""
     order = Window.partitionBy("name").orderBy("name")
@@ -184,34 +200,36 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     if sample_length < 1:
         raise ValueError(f"passages of {length} bytes are too short")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data")).withColumn("row", F.monotonically_increasing_id())
+    rows = _numbered(docs)
 
-    def named(batch: pd.DataFrame, chosen: Iterator[np.ndarray], width: int) -> Iterator[pd.DataFrame]:
-        return _stacked((row, {"start": starts.astype(np.int32), "name": _names(data, starts, width).view(np.int64)})
-                        for row, data, starts in zip(batch["row"], batch["data"], chosen))
+    def named(batch: pd.DataFrame, chosen: Callable[..., np.ndarray], width: int, *columns: str) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+        for row, data, *ranges in zip(batch["row"], _texts(batch), *[batch[c] for c in columns]):
+            starts = chosen(data, *ranges)
+            yield row, {"start": starts.astype(np.int32), "name": _names(data, starts, width).view(np.int64)}
 
     def name_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield from named(batch, (_sampled(len(data), cover, sample_length) for data in batch["data"]), sample_length)
+            yield from _stacked(named(batch, lambda data: _sampled(len(data), cover, sample_length), sample_length))
 
-    def chosen(batch: pd.DataFrame) -> Iterator[np.ndarray]:
-        return (_starts(len(data), begins, ends, length) for data, begins, ends in zip(batch["data"], batch["begins"], batch["ends"]))
+    def chosen(data: bytes, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return _starts(len(data), begins, ends, length)
 
     def runs_by(keys_of: Callable[[bytes, int], np.ndarray]):
         def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 yield from _stacked((row, _runs(data, starts, keys_of(data, length), length))
-                                    for row, data, starts in zip(batch["row"], batch["data"], chosen(batch)) if len(starts))
+                                    for row, data, begins, ends in zip(batch["row"], _texts(batch), batch["begins"], batch["ends"])
+                                    if len(starts := chosen(data, begins, ends)))
         return find_runs
 
     def name_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield from named(batch, chosen(batch), length)
+            yield from _stacked(named(batch, chosen, length, "begins", "ends"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for data, begins, ends in zip(batch["data"], batch["begins"], batch["ends"]):
+            for data, begins, ends in zip(_texts(batch), batch["begins"], batch["ends"]):
                 edges = np.zeros(len(data) + 1, np.int64)
                 if begins is not None:
                     np.add.at(edges, begins, 1)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from playerpulse.llm import repeated_passages
 from playerpulse.llm.repeated_passages import remove_repeated_passages
 
 
@@ -35,3 +36,24 @@ def test_same_as_brute_force(spark, length):
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
     found = {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in remove_repeated_passages(rows, length).collect()}
     assert found == brute_force(texts, length)
+
+
+def test_file_splits_may_change_between_steps(spark, tmp_path, monkeypatch):
+    draw = random.Random(3)
+    noise = lambda n: "".join(draw.choice("abcdefgh") for _ in range(n))
+    shared = noise(60)
+    texts = {i: noise(draw.randrange(50, 400)) + shared * (i % 3 == 0) + noise(30) for i in range(64)}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(16).write.parquet(str(tmp_path / "docs"))
+    materialize, setting = repeated_passages.materialize, "spark.sql.files.maxPartitionBytes"
+
+    def then_split_anew(df):
+        written = materialize(df)
+        spark.conf.set(setting, "4300000")
+        return written
+
+    monkeypatch.setattr(repeated_passages, "materialize", then_split_anew)
+    try:
+        found = remove_repeated_passages(spark.read.parquet(str(tmp_path / "docs")), 40).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in found} == brute_force(texts, 40)
