@@ -3,8 +3,9 @@
 Assignments, cloud access keys and long hex strings are reported by their
 pattern. Other long base64 or hex strings are reported only when they decode
 to something that holds a secret: a private key whose nested lengths fit
-exactly, or a signed token whose header and claims parse. Random-looking text
-that merely resembles base64 is left alone.
+exactly, or a signed token whose header and claims parse. A key may stand
+anywhere in such a string, since other characters can be joined to it.
+Random-looking text that merely resembles base64 is left alone.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,6 +25,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{16,})\.([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{16,})")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
+# Line ends and slashes are escaped in quoted strings, such as those of JSON files.
+BLANK = re.compile(r"\\+[nrt]?|\s+")
 KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----([^-]*)-----END [A-Z ]{0,40}PRIVATE KEY-----")
 
 # The order in which kinds are listed when spans start together.
@@ -31,6 +35,11 @@ KINDS = ("assign", "access", "hex", "signed_token", "private_key")
 BASE_KINDS = KINDS[:3]
 
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
+OPENSSH = b"openssh-key-v1\0"
+# How a sequence tag or the OpenSSH magic starts in either encoding.
+BASE64_START = re.compile(r"M[A-P]|b3BlbnNz")
+HEX_START = re.compile(r"30|6f70656e", re.IGNORECASE)
+HEAD_CHARS = 32
 
 
 def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -54,7 +63,7 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are an RSA, EC, PKCS#8 or OpenSSH private key."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(OPENSSH):
         return True
     outer = _elements(data) if data[:1] == b"\x30" else None
     if not outer or len(outer) != 1:
@@ -77,6 +86,39 @@ def _decoded(text: str) -> bytes | None:
         return None
 
 
+def _from_hex(text: str) -> bytes | None:
+    return bytes.fromhex(text[:len(text) // 2 * 2])
+
+
+def _sequence_size(head: bytes) -> int:
+    """Bytes of the sequence that starts here, by its own length; 0 unless an integer comes first in it."""
+    if len(head) < 2 or head[0] != SEQUENCE:
+        return 0
+    octets = head[1] & 0x7F if head[1] & 0x80 else 0
+    if octets > 4 or head[2 + octets:3 + octets] != bytes([INTEGER]):
+        return 0
+    return 2 + octets + (int.from_bytes(head[2:2 + octets], "big") if octets else head[1])
+
+
+def _encoded_keys(text: str, runs: re.Pattern, starts: re.Pattern, decode: Callable[[str], bytes | None], bits: int) -> Iterator[tuple[int, int]]:
+    """Bounds of private keys anywhere in runs of characters that hold ``bits`` bits each."""
+    for run in runs.finditer(text):
+        at, last = run.span()
+        while m := starts.search(text, at, last):
+            start, at = m.start(), m.start() + 1
+            head = decode(text[start:min(start + HEAD_CHARS, last)]) or b""
+            if head.startswith(OPENSSH):
+                yield start, last
+                break
+            size = _sequence_size(head)
+            end = start - (-8 * size // bits)
+            if size and end <= last and is_private_key(decode(text[start:end]) or b""):
+                while end < last and text[end] == "=":
+                    end += 1
+                yield start, end
+                at = end
+
+
 def _json_object(text: str) -> dict | None:
     try:
         value = json.loads(_decoded(text) or b"")
@@ -94,8 +136,6 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     for m in HEX.finditer(text):
         spans.append((*m.span(), "hex"))
-        if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            spans.append((*m.span(), "private_key"))
     if "." in text:
         for m in SIGNED_TOKEN.finditer(text):
             if "alg" in (_json_object(m[1]) or ()) and _json_object(m[2]) is not None:
@@ -103,13 +143,11 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
     blocks = []
     if "PRIVATE KEY-----" in text:
         for m in KEY_BLOCK.finditer(text):
-            if is_private_key(_decoded("".join(m[1].split())) or b""):
+            if is_private_key(_decoded(BLANK.sub("", m[1])) or b""):
                 blocks.append(m.span())
     spans += [(start, end, "private_key") for start, end in blocks]
-    for m in ENCODED.finditer(text):
-        # Keys start with a sequence tag or the OpenSSH magic; other strings need no decoding.
-        if m[0][0] in "Mb" and not any(a <= m.start() < b for a, b in blocks) and is_private_key(_decoded(m[0]) or b""):
-            spans.append((*m.span(), "private_key"))
+    keys = [*_encoded_keys(text, ENCODED, BASE64_START, _decoded, 6), *_encoded_keys(text, ANY_HEX, HEX_START, _from_hex, 4)]
+    spans += [(start, end, "private_key") for start, end in keys if not any(a <= start < b for a, b in blocks)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
