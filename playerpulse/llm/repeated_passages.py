@@ -1,19 +1,20 @@
-"""Removal of passages that repeat anywhere in the corpus, by a difference-cover suffix order.
+"""Removal of passages that repeat anywhere in the corpus, found at the positions of a difference cover.
 
-Comparing the suffixes at every byte would sort the whole corpus. A difference
+Comparing the passages at every byte would shuffle many times the corpus. A difference
 cover samples few positions, yet guarantees that two equal passages of
 ``length`` bytes contain sampled positions at the same distance from their
-starts. So only sampled suffixes are named and sorted; equal neighbours in that
-order show where repeats can lie. The remaining suffixes are merged in around
-those places alone: their first ``length`` bytes are named and compared.
+starts. So only strings at sampled positions are named and grouped; equal names
+show where repeats can lie. Around those places alone, the ``length`` bytes at
+every start are named and compared. No order of suffixes is built, since only
+equality counts.
 
-Most of these places are copies of each other, so suffixes are first compared
+Most of these places are copies of each other, so passages are first compared
 in runs. A run holds successive starts whose passages have the same key; equal
 passages have equal keys. Runs with the same names are copies as a whole. Only
 where runs of one key differ does one run of each kind go on, first to shorter
-runs by a finer key and at last to single suffixes, sorted by name.
+runs by a finer key and at last to single passages, grouped by name.
 
-Suffix prefixes are named by 64-bit hashes of their bytes. Documents are
+Strings are named by 64-bit hashes of their bytes. Documents are
 numbered in the order in which Spark reads them. That order can change from one
 read to the next, so the numbers are written once, together with the compressed
 texts, and every step reads what was written.
@@ -168,7 +169,7 @@ def _texts(batch: pd.DataFrame) -> Iterator[bytes]:
 
 
 def _repeated(named: DataFrame) -> DataFrame:
-    """row and start of every name that occurs again: equal neighbours in the order of names."""
+    """row and start of every name that occurs again."""
     order = Window.partitionBy("name").orderBy("name")
     both = named.withColumn("before", F.lag("row").over(order)).withColumn("after", F.lead("row").over(order))
     return both.where("before IS NOT NULL OR after IS NOT NULL").select("row", "start")
