@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm import byte_bpe, exact_dedup, language, mixing, near_dedup, personal_data, repeated_passages, secrets, toxicity, vector_search
+from playerpulse.llm import (byte_bpe, exact_dedup, language, language_model, mixing, near_dedup, personal_data, repeated_passages, secrets,
+                             source_divergence, token_alignment, toxicity, vector_search)
 from playerpulse.llm.tables import corpus_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _span_text(spans: str):
@@ -100,3 +102,26 @@ def passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that long repeated passages cover, and a digest of what is left."""
     found = repeated_passages.remove_repeated_passages(corpus_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment_report(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document go together, with a digest of the aligned groups."""
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizer_dir, BYTE_LEVEL_FILE), encoding="utf-8") as a, open(os.path.join(tokenizer_dir, PIECE_FILE), "rb") as b:
+        aligned = token_alignment.align_tokens(corpus_table(spark, folder, "documents"), a.read(), b.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds every document, learnt from six sevenths of them by a checksum of their id."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of every source differ from those of the other sources of its language."""
+    return source_divergence.compare_sources(corpus_table(spark, folder, "documents"))
