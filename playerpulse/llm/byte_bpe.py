@@ -11,9 +11,11 @@ A word here is a run of white space followed by a run of other characters.
 The split pattern never joins a character to white space after it, so
 encoding such words one by one gives the ids of the whole text.
 
-Blocks are numbered by the partition and order in which Spark reads the
-documents, once for their words and once for their positions. Both reads have
-the same plan; a block whose two halves disagree fails the job.
+Blocks are numbered by partition and order, once for their words and once for
+their positions. Each partition is sorted first, so both reads form the same
+blocks even if the rows arrive in another order the second time. Should a
+source deal its rows to other partitions instead, the blocks' checksums differ
+and the job fails rather than return wrong ids.
 """
 
 from __future__ import annotations
@@ -68,6 +70,10 @@ def _blocks(batches: Iterator[pd.DataFrame], positions: bool):
         yield (partition << 32) + number, index, docs
 
 
+def _checksum(index: dict[str, int]) -> int:
+    return zlib.crc32("\0".join(index).encode())
+
+
 def _pack(numbers) -> bytes:
     # Bytes of equal significance lie together, as the upper ones are mostly zero.
     return zlib.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
@@ -81,7 +87,7 @@ def _positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for block, index, docs in _blocks(batches, positions=True):
         for at in range(0, len(docs), ROWS_PER_BATCH):
             ids, packed = zip(*docs[at:at + ROWS_PER_BATCH])
-            yield pd.DataFrame({"block": block, "distinct_words": len(index), "doc_id": ids, "positions": packed})
+            yield pd.DataFrame({"block": block, "checksum": _checksum(index), "doc_id": ids, "positions": packed})
 
 
 def _token_table(ranks: dict[bytes, int]) -> list[bytes]:
@@ -106,7 +112,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], with_decoded: boo
     """
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     shared = spark.sparkContext.broadcast(ranks)
 
     slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -118,8 +124,9 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], with_decoded: boo
                 places, words = parts.setdefault(zlib.crc32(word.encode()) % slices, ([], []))
                 places.append(place)
                 words.append(word)
-            yield pd.DataFrame([(part, block, _pack(places), zlib.compress(json.dumps(words).encode(), 1))
-                                for part, (places, words) in parts.items()], columns=["slice", "block", "places", "words"])
+            checksum = _checksum(index)
+            yield pd.DataFrame([(part, block, checksum, _pack(places), zlib.compress(json.dumps(words).encode(), 1))
+                                for part, (places, words) in parts.items()], columns=["slice", "block", "checksum", "places", "words"])
 
     def encode_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
@@ -136,12 +143,13 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], with_decoded: boo
                 ids = [known[word] for word in words]
                 encoded.append((_pack(list(map(len, ids))), _pack(list(chain.from_iterable(ids)))))
             lengths, ids = zip(*encoded) if encoded else ((), ())
-            yield pd.DataFrame({"block": batch["block"], "places": batch["places"], "lengths": lengths, "ids": ids})
+            yield pd.DataFrame({"block": batch["block"], "checksum": batch["checksum"], "places": batch["places"], "lengths": lengths, "ids": ids})
 
     def reassemble(words: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
         places, counts, flat = (np.concatenate([_unpack(x) for x in words[c]] or [np.zeros(0, "<u4")]) for c in ("places", "lengths", "ids"))
-        if len(texts) and len(places) != texts["distinct_words"].iloc[0]:
-            raise RuntimeError("the documents were read in a different order the second time")
+        # A block of empty texts has no words; its checksum is that of an empty index.
+        if set(texts["checksum"]) != (set(words["checksum"]) or {_checksum({})}):
+            raise RuntimeError("the documents were dealt to other partitions the second time; write them to a table first")
         lengths, starts = np.zeros((2, len(places)), np.int64)
         lengths[places] = counts
         starts[places] = np.cumsum(counts, dtype=np.int64) - counts
@@ -154,10 +162,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], with_decoded: boo
         result = pd.DataFrame({"doc_id": texts["doc_id"], "n_tokens": [len(x) // 4 for x in out], "token_ids": out})
         return result.assign(decoded=[_decode(x, table) for x in out]) if with_decoded else result
 
-    words = texts.mapInPandas(distinct_words, "slice int, block long, places binary, words binary")
+    words = texts.mapInPandas(distinct_words, "slice int, block long, checksum long, places binary, words binary")
     encoded = words.repartition("slice").sortWithinPartitions("slice").mapInPandas(
-        encode_once, "block long, places binary, lengths binary, ids binary")
-    placed = texts.mapInPandas(_positions, f"block long, distinct_words int, doc_id {id_type}, positions binary")
+        encode_once, "block long, checksum long, places binary, lengths binary, ids binary")
+    placed = texts.mapInPandas(_positions, f"block long, checksum long, doc_id {id_type}, positions binary")
     return encoded.groupBy("block").cogroup(placed.groupBy("block")).applyInPandas(
         reassemble, f"doc_id {id_type}, n_tokens long, token_ids binary" + ", decoded binary" * with_decoded)
 

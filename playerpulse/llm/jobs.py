@@ -62,8 +62,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model | None:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, and whether its label was held out from training."""
-    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
-    scored = toxicity.score(docs, toxicity_model(spark, folder))
+    score = toxicity.chance("text", toxicity_model(spark, folder))
+    scored = corpus_table(spark, folder, "documents").select("doc_id", score.alias("score"))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -19,25 +19,28 @@ cut there, and each distinct unit is aligned once a task.
 
 from __future__ import annotations
 
-import hashlib
+import json
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playerpulse.llm import perfect_hash, vectors
-from playerpulse.llm.byte_bpe import SPACE
+from playerpulse.llm.byte_bpe import SPACE, SPLIT_PATTERN
 from playerpulse.session import materialize
 
 # Visible characters, with white space before them, up to a space that follows; white space at the end belongs to the last unit.
 OTHER_SPACE = SPACE.replace(r"\t-\r ", r"\t-\r")
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:[{OTHER_SPACE}][{SPACE}]*[^{SPACE}]+)*(?:[{SPACE}]+\\Z)?|[{SPACE}]+")
+# Characters that every library sorts alike into letters, digits, white space and others; the unit ends in a visible one.
+PLAIN = re.compile(r"(?s) [\t\n\r -~\xa1-\u024f]*[!-~\xa1-\u024f]")
 WHOLE = re.compile(r"(?s).+")
 MOST_PAIRS = 4_000_000
 BLOCK_CHARS = 4_000_000
@@ -68,63 +71,87 @@ class Tokenizers:
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         self.unit = WHOLE if any(re.search("[^▁]▁", p) for p in names) else UNIT
+        self.quick = self._by_rank(json.loads(byte_level))
         self.a_sizes, self.b_sizes = (np.array(list(map(len, t)), np.int64) for t in (self.a_bytes, self.b_bytes))
 
-    def encode_a(self, units: list[str]) -> tuple[list[int], bool]:
+    def _by_rank(self, file: dict) -> tiktoken.Encoding | None:
+        """The same encoder in a faster library, if A merges in the order of its ids and splits by the usual pattern."""
+        model, split = file["model"], file["pre_tokenizer"] or {}
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model.get("merges", [])]
+        ids = [model["vocab"][m] for m in merged]
+        if ids != sorted(ids) or not ids or file["normalizer"] or (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) != ("ByteLevel", True, False):
+            return None
+        special = {t["id"] for t in file["added_tokens"]}
+        ranks = {token: i for i, token in enumerate(self.a_bytes) if i not in special}
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_a(self, plain: list[str], others: list[str]) -> tuple[list[int], bool]:
         """Ids of the units one after the other, and whether they stand for exactly their bytes."""
-        ids = list(chain.from_iterable(e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)))
-        return ids, b"".join(map(self.a_bytes.__getitem__, ids)) == "".join(units).encode()
+        ids = self.quick.encode_ordinary("".join(plain)) if plain else []
+        ids.extend(chain.from_iterable(e.ids for e in self.a.encode_batch_fast(others, add_special_tokens=False)))
+        return ids, b"".join(map(self.a_bytes.__getitem__, ids)) == "".join(plain + others).encode()
+
+
+def _found(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which values are also in another rising array that ends no earlier."""
+    return among[np.searchsorted(among, values)] == values if len(among) else np.zeros(len(values), bool)
 
 
 def _link_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.astype(np.int64) << 32 | b.astype(np.int64)
 
 
-def align_units(tokenizers: Tokenizers, units: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray]:
+def align_units(tokenizers: Tokenizers, units: list[str], with_groups: bool = True) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray]:
     """(whether each unit can be aligned, its SUMS, its groups as text, owner of every link, pair of every link)."""
     b_ids = tokenizers.b.encode([u[1:] for u in units], num_threads=1)
     data = [u.encode() for u in units]
     good = np.array([b"".join(map(tokenizers.b_bytes.__getitem__, ids)) == own for ids, own in zip(b_ids, data)], bool)
-    kept = np.flatnonzero(good)
-    # Units that end in white space must not run into the next one.
-    joined = ["".join(units[i] for i in kept)] if all(not units[i][-1].isspace() for i in kept) and tokenizers.unit is UNIT else [units[i] for i in kept]
-    a_ids, exact = tokenizers.encode_a(joined)
+    # Plain units can be encoded as one text, since each starts with a space after a visible character.
+    plain = np.array([tokenizers.quick is not None and PLAIN.fullmatch(u) is not None for u in units], bool)
+    kept = np.concatenate([np.flatnonzero(good & plain), np.flatnonzero(good & ~plain)])
+    split = np.count_nonzero(good & plain)
+    a_ids, exact = tokenizers.encode_a([units[i] for i in kept[:split]], [units[i] for i in kept[split:]])
     if not exact:
-        each = [tokenizers.encode_a([units[i]]) for i in kept]
+        each = [tokenizers.encode_a([], [units[i]]) for i in kept]
         good[kept] = [ok for _, ok in each]
         a_ids = list(chain.from_iterable(ids for ids, ok in each if ok))
-        kept = np.flatnonzero(good)
+        kept = kept[good[kept]]
     a, b = np.array(a_ids, np.int64), np.array(list(chain.from_iterable(b_ids[i] for i in kept)), np.int64)
     a, b = a[tokenizers.a_sizes[a] > 0], b[tokenizers.b_sizes[b] > 0]
     a_ends, b_ends = np.cumsum(tokenizers.a_sizes[a]), np.cumsum(tokenizers.b_sizes[b])
     unit_ends = np.cumsum([len(data[i]) for i in kept]).astype(np.int64)
-    both = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    a_common, b_common = _found(a_ends, b_ends), _found(b_ends, a_ends)
+    both = a_ends[a_common]
     # Between two successive ends lies one piece of one token of either side, so every such piece is a link.
-    edges = np.union1d(a_ends, b_ends)
+    edges = np.sort(np.concatenate([a_ends, b_ends[~b_common]]), kind="stable")
     links = _link_keys(a[np.searchsorted(a_ends, edges)], b[np.searchsorted(b_ends, edges)])
     sums = np.zeros((len(units), len(SUMS)), np.int64)
     for column, ends in enumerate((a_ends, b_ends, both, edges)):
         sums[kept, column] = np.diff(np.searchsorted(ends, unit_ends, "right"), prepend=0)
 
+    texts, at = [""] * len(units), 0
+    owners = kept[np.searchsorted(unit_ends, edges)] if len(kept) else kept
+    if not with_groups:
+        return good, sums, texts, owners, links
+
     # The ids as text in the order group, side, place; each is followed by its separator.
     group = np.concatenate([np.searchsorted(both, a_ends), np.searchsorted(both, b_ends)])
-    ends = np.concatenate([np.isin(a_ends, both, assume_unique=True), np.isin(b_ends, both, assume_unique=True)])
+    ends = np.concatenate([a_common, b_common])
     side = np.repeat([0, 1], [len(a), len(b)])
     order = np.argsort(group * 2 + side, kind="stable")
     marks = np.where(ends, np.where(side == 0, "|", ";"), ",")[order].tolist()
     parts = [f"{i}{mark}" for i, mark in zip(np.concatenate([a, b])[order].tolist(), marks)]
-    texts, at = [""] * len(units), 0
     for i, n in zip(kept.tolist(), (sums[kept, 0] + sums[kept, 1]).tolist()):
         texts[i] = "".join(parts[at:at + n])
         at += n
-    return good, sums, texts, kept[np.searchsorted(unit_ends, edges)] if len(kept) else kept, links
+    return good, sums, texts, owners, links
 
 
 class Units:
     """Distinct units that a task has met: their sums, groups and links."""
 
-    def __init__(self, tokenizers: Tokenizers, looked_up: Callable[[np.ndarray], np.ndarray] | None = None):
-        self.tokenizers, self.looked_up = tokenizers, looked_up
+    def __init__(self, tokenizers: Tokenizers, looked_up: Callable[[np.ndarray], np.ndarray] | None = None, with_groups: bool = True):
+        self.tokenizers, self.looked_up, self.with_groups = tokenizers, looked_up, with_groups
         self.clear()
 
     def clear(self) -> None:
@@ -134,13 +161,17 @@ class Units:
         self.owners, self.links = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def places(self, text: str | None) -> np.ndarray:
-        index = self.index
-        return np.array([index.setdefault(u, len(index)) for u in self.tokenizers.unit.findall(f" {text}")] if text else [], np.int64)
+        """The number of every unit of a text; new units get the next ones."""
+        index, units = self.index, self.tokenizers.unit.findall(f" {text}") if text else []
+        places = np.fromiter(map(index.get, units, repeat(-1)), np.int64, len(units))
+        new = np.flatnonzero(places < 0)
+        places[new] = [index.setdefault(units[i], len(index)) for i in new.tolist()]
+        return places
 
     def align_new(self) -> None:
         """Align the units met since the last call."""
         new = list(self.index)[len(self.texts):] if len(self.index) > len(self.texts) else []
-        found = [align_units(self.tokenizers, new[at:at + UNITS_PER_CALL]) for at in range(0, len(new), UNITS_PER_CALL)]
+        found = [align_units(self.tokenizers, new[at:at + UNITS_PER_CALL], self.with_groups) for at in range(0, len(new), UNITS_PER_CALL)]
         if not found:
             return
         first = len(self.texts) + np.arange(len(found)) * UNITS_PER_CALL
@@ -172,7 +203,7 @@ def _pair_counts(units: Units, times: np.ndarray) -> pd.DataFrame:
 def _counted(docs: DataFrame, files) -> DataFrame:
     """(key, links): linked pairs with their number in a task, a few times a task at most."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        units, times = Units(Tokenizers(*files.value)), np.zeros(0, np.int64)
+        units, times = Units(Tokenizers(*files.value), with_groups=False), np.zeros(0, np.int64)
         for rows in _blocks(batches):
             places = [units.places(text) for text in rows["text"]]
             units.align_new()

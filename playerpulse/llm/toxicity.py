@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.session import materialize
@@ -161,21 +161,21 @@ def train(sample: DataFrame, features: int = FEATURES) -> Model | None:
     return Model(wanted, fitted.coefficients.toArray() * ratios, float(fitted.intercept))
 
 
-def score(docs: DataFrame, model: Model | None) -> DataFrame:
-    """The input with ``score``, the chance from 0 to 1 that the whole text is toxic.
+def chance(text: str, model: Model | None) -> Column:
+    """The chance from 0 to 1 that the whole text in a column is toxic.
 
-    Null and empty texts hold no n-gram and get the score of the intercept.
-    Without a model every score is 0.
+    Null and empty texts hold no n-gram and get the chance of the intercept;
+    repeated texts get the same. Without a model every chance is 0.
     """
     if model is None:
-        return docs.withColumn("score", F.lit(0.0))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+        return F.lit(0.0)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def chances(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = shared.value
         for texts in batches:
-            text, place = _presence(texts.tolist(), known.grams)
-            total = np.bincount(text, known.weights[place], len(texts)) + known.intercept
+            found, place = _presence(texts.tolist(), known.grams)
+            total = np.bincount(found, known.weights[place], len(texts)) + known.intercept
             yield pd.Series(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
-    return docs.withColumn("score", F.pandas_udf(scores, "double")("text"))
+    return F.pandas_udf(chances, "double")(text)
