@@ -11,16 +11,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playerpulse.llm import byte_bpe, exact_dedup, jobs, mixing, near_dedup, toxicity
 from playerpulse.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier calls toxic go."""
-    scored = toxicity.score(docs.select("text", F.struct("*").alias("row")), jobs.toxicity_model(spark, sf_dir))
-    return scored.where("score < 0.5").select("row.*")
+    """Documents that the classifier calls toxic go; a document without text stays."""
+    return docs.where(toxicity.chance("text", jobs.toxicity_model(spark, sf_dir)) < 0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
