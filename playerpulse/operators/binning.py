@@ -25,11 +25,15 @@ the data reaches the driver or a single task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playerpulse.session import materialize
+
 # Number of value ranges used to locate order statistics, and the accuracy
 # of the approximate split points that define them.
 RANGE_COUNT = 256
@@ -64,15 +68,6 @@ def _positions(n: int, i: int, m: int) -> tuple[int, int]:
     return p // m, -(-p // m)
 
 
-def wanted_ranks(n: int, q: int) -> set[int]:
-    """Every order-statistic rank the rule can consult for ``n`` values."""
-    ranks = set()
-    for m in range(2, q + 1):
-        for i in range(m + 1):
-            ranks.update(_positions(n, i, m))
-    return ranks
-
-
 def rule_from_order_stats(n: int, q: int, x: dict[int, object]) -> BinRule:
     """Apply the quantile rule given the order statistics ``x[rank]``."""
     if n == 0:
@@ -88,96 +83,76 @@ def rule_from_order_stats(n: int, q: int, x: dict[int, object]) -> BinRule:
     return BinRule(k, tuple(x[_positions(n, i, k)[0]] for i in range(1, k)), lowest, highest)
 
 
-# Most groups a grouped order-statistics query may have; groups are classes
-# or segments, never players.
-MAX_GROUPS = 64
+# Up to so many groups, their split points (RANGE_COUNT values each) are small enough to hand to every task.
+FEW_GROUPS = 10_000
 
 
-def _group_match(group_cols: list[str], key: tuple):
-    cond = F.lit(True)
-    for name, value in zip(group_cols, key):
-        cond = cond & F.col(name).eqNullSafe(F.lit(value))
-    return cond
+def join_groups(left: DataFrame, right: DataFrame, group_cols: list[str], small: bool) -> DataFrame:
+    """Join per-group columns to rows, null groups too; ``small`` hands them to every task."""
+    keys = {g: f"__key{i}" for i, g in enumerate(group_cols)}
+    cond = reduce(lambda c, g: c & F.col(g).eqNullSafe(F.col(keys[g])), group_cols, F.lit(True))
+    named = right.withColumnsRenamed(keys)
+    return left.join(F.broadcast(named) if small else named, cond).drop(*keys.values())
 
 
-def grouped_order_statistics(values: DataFrame, group_cols: list[str], column: str,
-                             ranks_for) -> dict[tuple, tuple[int, dict[int, object]]]:
-    """Per group of ``group_cols``: row count and the values at wanted ranks.
+def ranked_values(values: DataFrame, group_cols: list[str], column: str, ranks: Callable[[Column], Column]) -> DataFrame:
+    """Per group: ``n``, its non-null values, and ``ranked``, a map from wanted rank to value.
 
-    ``ranks_for(n)`` gives the 0-based ranks wanted for a group of ``n``
-    non-null values, ranks counted in ascending order of ``column``.
+    ``ranks(n)`` is an array of the 0-based ranks wanted, counted in ascending
+    order of ``column``. Any number of groups will do, and none need be small.
     """
-    counts = (values.where(F.col(column).isNotNull())
-              .groupBy(*group_cols, column).agg(F.count(F.lit(1)).alias("__count"))).persist()
-    try:
-        fractions = [j / RANGE_COUNT for j in range(1, RANGE_COUNT)]
-        heads = (counts.groupBy(*group_cols)
-                 .agg(F.sum("__count").alias("__n"), F.percentile_approx(column, fractions, SPLIT_ACCURACY).alias("__splits"))
-                 .limit(MAX_GROUPS + 1).collect())
-        if len(heads) > MAX_GROUPS:
-            raise ValueError(f"more than {MAX_GROUPS} groups for order statistics")
-        groups = {tuple(h[g] for g in group_cols): (int(h["__n"]), sorted(set(h["__splits"] or [])))
-                  for h in heads if h["__n"]}
-        if not groups:
-            return {}
-
-        # Range id: number of split points below the value, per group.
-        range_id = None
-        for key, (_, splits) in groups.items():
-            rid = (F.size(F.filter(F.array(*[F.lit(x) for x in splits]), lambda x: x < F.col(column)))
-                   if splits else F.lit(0))
-            range_id = (F.when(_group_match(group_cols, key), rid) if range_id is None
-                        else range_id.when(_group_match(group_cols, key), rid))
-        ranged = counts.withColumn("__range", range_id)
-
-        # Rows per (group, value range) -- bounded by groups x RANGE_COUNT -- give rank offsets.
-        totals = ranged.groupBy(*group_cols, "__range").agg(F.sum("__count").alias("__total")).collect()
-        per_group: dict[tuple, list] = {}
-        for row in totals:
-            per_group.setdefault(tuple(row[g] for g in group_cols), []).append((row["__range"], row["__total"]))
-
-        local: dict[tuple, list[tuple[int, int]]] = {}
-        for key, (n, _) in groups.items():
-            start = 0
-            ordered = sorted(per_group.get(key, []))
-            wanted = sorted(ranks_for(n))
-            for rid, total in ordered:
-                for r in wanted:
-                    if start <= r < start + total:
-                        local.setdefault(key + (rid,), []).append((r, r - start))
-                start += total
-
-        w = (Window.partitionBy(*group_cols, "__range").orderBy(column)
-             .rowsBetween(Window.unboundedPreceding, 0))
-        cond = None
-        for key_rid, pairs in local.items():
-            match = _group_match(group_cols, key_rid[:-1]) & (F.col("__range") == key_rid[-1])
-            c = match & F.col("__range").isNotNull()
-            cond = c if cond is None else cond | c
-        cum = (ranged.where(cond)
-               .withColumn("__end", F.sum("__count").over(w))
-               .withColumn("__begin", F.col("__end") - F.col("__count")))
-        hit_cond = None
-        for key_rid, pairs in local.items():
-            match = _group_match(group_cols, key_rid[:-1]) & (F.col("__range") == key_rid[-1])
-            for _, lr in pairs:
-                c = match & (F.col("__begin") <= lr) & (F.col("__end") > lr)
-                hit_cond = c if hit_cond is None else hit_cond | c
-        out = {key: (n, {}) for key, (n, _) in groups.items()}
-        for row in cum.where(hit_cond).select(*group_cols, "__range", "__begin", "__end", column).collect():
-            key = tuple(row[g] for g in group_cols)
-            for r, lr in local.get(key + (row["__range"],), []):
-                if row["__begin"] <= lr < row["__end"]:
-                    out[key][1][r] = row[column]
-        return out
-    finally:
-        counts.unpersist()
+    counts = materialize(values.where(F.col(column).isNotNull())
+                         .groupBy(*group_cols, F.col(column).alias("__value")).agg(F.count(F.lit(1)).alias("__count")))
+    fractions = [j / RANGE_COUNT for j in range(1, RANGE_COUNT)]
+    heads = materialize(counts.groupBy(*group_cols).agg(
+        F.sum("__count").alias("n"), F.percentile_approx("__value", fractions, SPLIT_ACCURACY).alias("__splits")).where("n > 0"))
+    small = heads.count() <= FEW_GROUPS
+    # A value's range is the number of split points below it.
+    ranged = join_groups(counts, heads, group_cols, small).select(
+        *group_cols, "n", "__value", "__count", F.size(F.filter("__splits", lambda x: x < F.col("__value"))).alias("__range"))
+
+    # At most RANGE_COUNT rows a group: where each range starts, and the wanted ranks in it.
+    before = Window.partitionBy(*group_cols).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*group_cols, "n", "__range").agg(F.sum("__count").alias("__total"))
+    starts = totals.withColumn("__start", F.coalesce(F.sum("__total").over(before), F.lit(0)))
+    wanted = F.filter(ranks(F.col("n")), lambda r: (r >= F.col("__start")) & (r < F.col("__start") + F.col("__total")))
+    places = starts.select(*group_cols, "__range", "__start", wanted.alias("__wanted")).where(F.size("__wanted") > 0)
+
+    within = Window.partitionBy(*group_cols, "__range").orderBy("__value").rowsBetween(Window.unboundedPreceding, 0)
+    placed = join_groups(ranged, places, [*group_cols, "__range"], small).withColumn("__end", F.col("__start") + F.sum("__count").over(within))
+    hit = F.filter("__wanted", lambda r: (r >= F.col("__end") - F.col("__count")) & (r < F.col("__end")))
+    return placed.select(*group_cols, "n", "__value", F.explode(hit).alias("__rank")).groupBy(*group_cols, "n").agg(
+        F.map_from_entries(F.collect_list(F.struct("__rank", "__value"))).alias("ranked"))
+
+
+def rule_ranks(n: Column, q: int) -> Column:
+    """Every rank that the rule can consult for ``n`` values."""
+    steps = [(i, m) for m in range(2, q + 1) for i in range(m + 1)]
+    return F.array_distinct(F.array(*[rank for i, m in steps for rank in _position_columns(n, i, m)]))
+
+
+def _position_columns(n: Column, i: int, m: int) -> tuple[Column, Column]:
+    """floor and ceil of (n-1)*i/m."""
+    p = (n - 1) * i
+    low = ((p - p % m) / m).cast("long")
+    return low, low + (p % m > 0).cast("long")
+
+
+def rule_columns(n: Column, ranked: Column, q: int) -> tuple[Column, Column]:
+    """``k`` and the inner thresholds (null for the fallback) of the quantile rule, from one group's ranked values."""
+    def equal(i: int, m: int) -> Column:
+        return ranked[_position_columns(n, i, m)[0]] == ranked[_position_columns(n, i + 1, m)[1]]
+
+    k = reduce(Column.__add__, [(~equal(i, q)).cast("int") for i in range(q)])
+    cases = [F.when((k == m) & ~reduce(Column.__or__, [equal(i, m) for i in range(m)]),
+                    F.array(*[ranked[_position_columns(n, i, m)[0]] for i in range(1, m)])) for m in range(2, q + 1)]
+    return k, F.coalesce(*cases)
 
 
 def order_statistics(values: DataFrame, column: str, q: int) -> tuple[int, dict[int, object]]:
     """Row count of non-null ``column`` and the order statistics the rule needs."""
-    found = grouped_order_statistics(values, [], column, lambda n: wanted_ranks(n, q))
-    return found.get((), (0, {}))
+    found = ranked_values(values, [], column, lambda n: rule_ranks(n, q)).first()
+    return (found["n"], found["ranked"]) if found else (0, {})
 
 
 def quantile_rule(values: DataFrame, column: str, q: int) -> BinRule:
@@ -200,10 +175,10 @@ def quantile_rules(values: DataFrame, columns: list[str], q: int) -> dict[str, B
     cells = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast(_COMMON_TYPE).alias("value"))
                       for c in columns])
     stacked = values.select(F.inline(cells))
-    found = grouped_order_statistics(stacked, ["metric"], "value", lambda n: wanted_ranks(n, q))
+    found = {r["metric"]: (r["n"], r["ranked"]) for r in ranked_values(stacked, ["metric"], "value", lambda n: rule_ranks(n, q)).collect()}
     rules = {}
     for c in columns:
-        n, stats = found.get((c,), (0, {}))
+        n, stats = found.get(c, (0, {}))
         rules[c] = rule_from_order_stats(n, q, stats)
     return rules
 

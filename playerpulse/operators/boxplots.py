@@ -2,7 +2,7 @@
 
 Quartiles are linear interpolations at position ``(n-1)p`` of each group's
 sorted values. The exact version finds the few order statistics it needs
-with ``binning.grouped_order_statistics`` (no group is ever gathered in one
+with ``binning.ranked_values`` (no group is ever gathered in one
 task); the approximate version uses ``percentile_approx``. Whiskers and
 outliers then take one more grouped pass against the fences.
 """
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playerpulse.operators.binning import grouped_order_statistics
+from playerpulse.operators.binning import FEW_GROUPS, join_groups, ranked_values
+from playerpulse.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_IQR = 1.5
@@ -22,36 +23,21 @@ APPROX_ACCURACY = 10000
 BOX_COLUMNS = ["n", "min_value", "q1", "median", "q3", "max_value", "lower_whisker", "upper_whisker", "outliers"]
 
 
-def _quartile_positions(n: int, p: float) -> tuple[int, int, float]:
-    pos = (n - 1) * p
-    lo = int(pos // 1)
-    hi = lo if pos == lo else lo + 1
-    return lo, hi, pos - lo
+def _positions(n: Column, p: float) -> tuple[Column, Column, Column]:
+    """The ranks around the p-quantile of ``n`` values, and how far it lies from the lower to the upper one."""
+    position = (n - 1) * F.lit(p)
+    return F.floor(position).cast("long"), F.ceil(position).cast("long"), position - F.floor(position)
 
 
-def _ranks(n: int) -> set[int]:
-    ranks = {0, n - 1}
-    for p in QUARTILES:
-        lo, hi, _ = _quartile_positions(n, p)
-        ranks.update((lo, hi))
-    return ranks
+def _ranks(fractions: list[float]):
+    return lambda n: F.array_distinct(F.array(*[rank for p in fractions for rank in _positions(n, p)[:2]]))
 
 
-def _interpolate(x: dict, n: int, p: float) -> float:
-    lo, hi, frac = _quartile_positions(n, p)
-    a, b = float(x[lo]), float(x[hi])
-    return a + (b - a) * frac
-
-
-def _per_group(group_cols: list[str], values: dict[tuple, float], dtype: str = "double") -> Column:
-    """Literal per-group values as one CASE expression."""
-    out = None
-    for key, v in values.items():
-        cond = F.lit(True)
-        for name, k in zip(group_cols, key):
-            cond = cond & F.col(name).eqNullSafe(F.lit(k))
-        out = F.when(cond, F.lit(v).cast(dtype)) if out is None else out.when(cond, F.lit(v).cast(dtype))
-    return out if out is not None else F.lit(None).cast(dtype)
+def _quantile(p: float) -> Column:
+    """The p-quantile of a row of ``binning.ranked_values``."""
+    low, high, part = _positions(F.col("n"), p)
+    a, b = F.col("ranked")[low].cast("double"), F.col("ranked")[high].cast("double")
+    return a + (b - a) * part
 
 
 def _whisker_pass(df: DataFrame, group_cols: list[str], value: Column, lo_fence: Column,
@@ -68,21 +54,19 @@ def _whisker_pass(df: DataFrame, group_cols: list[str], value: Column, lo_fence:
     )
 
 
+def _box(df: DataFrame, group_cols: list[str], value_col: str, quartiles: DataFrame, small: bool) -> DataFrame:
+    """Box statistics given one row of q1, median and q3 per group."""
+    reach = WHISKER_IQR * (F.col("q3") - F.col("q1"))
+    joined = join_groups(df.where(F.col(value_col).isNotNull()), quartiles, group_cols, small)
+    return _whisker_pass(joined, group_cols, F.col(value_col), F.col("q1") - reach, F.col("q3") + reach,
+                         carry=["q1", "median", "q3"]).select(*group_cols, *BOX_COLUMNS)
+
+
 def box_stats(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
     """Exact box statistics of ``value_col`` per group of ``group_cols``."""
-    stats = grouped_order_statistics(df, group_cols, value_col, _ranks)
-    q = {p: {key: _interpolate(x, n, p) for key, (n, x) in stats.items()} for p in QUARTILES}
-    lo_f = {key: q[0.25][key] - WHISKER_IQR * (q[0.75][key] - q[0.25][key]) for key in stats}
-    hi_f = {key: q[0.75][key] + WHISKER_IQR * (q[0.75][key] - q[0.25][key]) for key in stats}
-    valued = df.where(F.col(value_col).isNotNull())
-    agg = _whisker_pass(valued, group_cols, F.col(value_col),
-                        _per_group(group_cols, lo_f), _per_group(group_cols, hi_f))
-    return agg.select(
-        *group_cols, "n", "min_value",
-        _per_group(group_cols, q[0.25]).alias("q1"),
-        _per_group(group_cols, q[0.5]).alias("median"),
-        _per_group(group_cols, q[0.75]).alias("q3"),
-        "max_value", "lower_whisker", "upper_whisker", "outliers")
+    found = materialize(ranked_values(df, group_cols, value_col, _ranks(list(QUARTILES))))
+    quartiles = found.select(*group_cols, *[_quantile(p).alias(name) for name, p in zip(("q1", "median", "q3"), QUARTILES)])
+    return _box(df, group_cols, value_col, quartiles, found.count() <= FEW_GROUPS)
 
 
 def approx_box_stats(df: DataFrame, group_cols: list[str], value_col: str,
@@ -96,45 +80,19 @@ def approx_box_stats(df: DataFrame, group_cols: list[str], value_col: str,
     """
     if not group_cols:
         raise ValueError("approx_box_stats needs at least one group column")
-    valued = df.where(F.col(value_col).isNotNull())
     v = F.col(value_col).cast("double")
-    quart = valued.groupBy(*group_cols).agg(
-        F.percentile_approx(v, list(QUARTILES), accuracy).alias("qs"))
-    iqr = F.col("qs")[2] - F.col("qs")[0]
-    keys = [f"_key{i}" for i in range(len(group_cols))]
-    fences = quart.select(
-        *[F.col(g).alias(k) for g, k in zip(group_cols, keys)],
-        F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"),
-        (F.col("qs")[0] - WHISKER_IQR * iqr).alias("lo_fence"),
-        (F.col("qs")[2] + WHISKER_IQR * iqr).alias("hi_fence"))
-    cond = None
-    for g, k in zip(group_cols, keys):
-        c = F.col(g).eqNullSafe(F.col(k))
-        cond = c if cond is None else cond & c
-    joined = valued.join(F.broadcast(fences), cond)
-    agg = _whisker_pass(joined, group_cols, F.col(value_col), F.col("lo_fence"), F.col("hi_fence"),
-                        carry=["q1", "median", "q3"])
-    return agg.select(*group_cols, *BOX_COLUMNS)
+    found = df.where(v.isNotNull()).groupBy(*group_cols).agg(F.percentile_approx(v, list(QUARTILES), accuracy).alias("qs"))
+    quartiles = found.select(*group_cols, *[F.col("qs")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+    return _box(df, group_cols, value_col, quartiles, small=True)
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
                     fractions: list[float]) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value_col`` per group.
 
-    One row per group and fraction: the groups (classes, segments or
-    channels -- at most a few dozen) times the fractions, built from the
-    few order statistics each quantile needs.
+    One row per group and fraction, built from the few order statistics that
+    each quantile needs; there may be any number of groups.
     """
-
-    def ranks(n: int) -> set[int]:
-        out = set()
-        for p in fractions:
-            lo, hi, _ = _quartile_positions(n, p)
-            out.update((lo, hi))
-        return out
-
-    stats = grouped_order_statistics(df, group_cols, value_col, ranks)
-    rows = [(*key, float(p), _interpolate(x, n, p)) for key, (n, x) in stats.items() for p in fractions]
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join([f"{g} {types[g]}" for g in group_cols] + ["fraction double", "value double"])
-    return df.sparkSession.createDataFrame(rows, schema)
+    found = ranked_values(df, group_cols, value_col, _ranks(fractions))
+    return found.select(*group_cols, F.inline(F.array(*[
+        F.struct(F.lit(float(p)).alias("fraction"), _quantile(p).alias("value")) for p in fractions])))

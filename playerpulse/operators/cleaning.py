@@ -17,8 +17,8 @@ PLAYS_COLUMNS = ["timestamp", "player_id", "stake", "prize", "ticket_status", "a
 WALLET_COLUMNS = ["timestamp", "channel", "player_id", "amount", "action"]
 
 
-def clean_plays(tickets: DataFrame) -> DataFrame:
-    """Typed plays from exported game tickets.
+def clean_plays(tickets: DataFrame, *kept: str) -> DataFrame:
+    """Typed plays from exported game tickets; ``kept`` names further columns to carry along.
 
     Keeps rows whose event time, stake, prize, status and channel are all
     present. Player ids lose surrounding whitespace (an id with nothing
@@ -38,6 +38,7 @@ def clean_plays(tickets: DataFrame) -> DataFrame:
         "ticket_status",
         "access_channel",
         clean_game("game").alias("game"),
+        *kept,
     )
 
 

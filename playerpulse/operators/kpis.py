@@ -152,6 +152,12 @@ def preview_rows(plays: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
                       "access_channel", "game")
 
 
+def preview_wallet_rows(wallet: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` cleaned wallet rows in time order, as shown before the dashboard."""
+    order = [F.asc("timestamp"), F.asc_nulls_first("player_id"), F.asc("channel"), F.asc("action"), F.asc("amount")]
+    return _ranked(wallet, order, n).select("rank", "timestamp", "channel", "player_id", "amount", "action")
+
+
 def approx_distinct_players(plays: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Distinct players estimated with HyperLogLog++, within a few percent."""
     return plays.agg(F.approx_count_distinct("player_id", rsd).alias("approx_players"))
@@ -237,3 +243,10 @@ SELECT * FROM (
                                           ticket_status, access_channel) AS INTEGER) AS rank,
          "timestamp", player_id, stake, prize, ticket_status, access_channel, game
   FROM plays) WHERE rank <= 10"""
+
+
+PREVIEW_WALLET_ROWS_SQL = "WITH " + CLEAN_WALLET_SQL + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY "timestamp", player_id NULLS FIRST, channel, action, amount) AS INTEGER) AS rank,
+         "timestamp", channel, player_id, amount, action
+  FROM wallet) WHERE rank <= 10"""

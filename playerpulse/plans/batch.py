@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.operators import activity, cohorts, kpis, recency, wallet as wallet_ops
+from playerpulse.operators import activity, cohorts, draws as draw_ops, kpis, lapses, migration, recency, rolling, wallet as wallet_ops
 from playerpulse.operators.cleaning import clean_plays, clean_wallet
 from playerpulse.plans import features
 from playerpulse.operators.boxplots import exact_quantiles
 from playerpulse.session import checkpoint_root, join_path, materialize
 from playerpulse.sources.sinks import stage_table
-from playerpulse.sources.tables import game_tickets, wallet_txns
+from playerpulse.sources.tables import account_closures, draws, game_tickets, wallet_txns
 
 
 def tables_dir(spark: SparkSession) -> str:
@@ -202,3 +202,33 @@ def run_player_value_deciles(spark: SparkSession, folder: str) -> DataFrame:
         "most_used_channel", (F.col("total_stake") - F.col("total_prize")).alias("net_revenue")))
     return exact_quantiles(players, ["most_used_channel"], "net_revenue", DECILES).withColumnRenamed(
         "value", "net_revenue")
+
+
+def run_rfm_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Players moving between RFM segments, month by month."""
+    return migration.rfm_segment_migration(plays_from(spark, folder))
+
+
+def run_draw_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, prizes and payout ratio of every draw."""
+    return draw_ops.draw_payouts(plays_from(spark, folder), draws(spark, folder))
+
+
+def run_player_lapses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every time a player stayed away for over a week."""
+    return lapses.player_lapses(plays_from(spark, folder))
+
+
+def run_churn_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven-day churn rule against real account closures, Monday by Monday."""
+    return lapses.churn_rule_backtest(plays_from(spark, folder), account_closures(spark, folder))
+
+
+def run_rolling_active_players(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write one summary of players per date, then estimate the active players of each date, week and four weeks from them."""
+    summaries = stage_table(rolling.daily_summaries(plays_from(spark, folder)), join_path(out_dir or tables_dir(spark), "daily_players"))
+    return rolling.rolling_active_players(summaries)
+
+
+def run_preview_wallet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.preview_wallet_rows(wallet_from(spark, folder))

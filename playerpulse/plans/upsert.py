@@ -1,110 +1,41 @@
-"""Merge each day's plays into a per-player totals table keyed by player id.
+"""Totals per player that grow day by day.
 
-A batch of plays (for example one day of arrivals) is folded to one row
-per player and merged into the current totals: new players are inserted,
-known players updated (earliest and latest play, counts and sums). The
-result always equals a full recomputation over every merged batch.
-
-The table is copy-on-write: each merge writes a complete new version into a
-fresh folder and then appends ``(version, batch_key, folder)`` to a small
-commit log. A batch whose key is already committed is skipped, so
-reprocessing a batch after a failure leaves the table unchanged; a version
-written but never committed is ignored, and nothing is deleted.
+Every batch of plays, such as one day of arrivals, is folded to one row per
+player and written to a partition of its own. The totals table is the sum over
+all batches, so a day's work is in proportion to that day. A batch that is
+processed again writes a newer attempt; readers take the newest attempt of each
+batch, so the totals stay as they were. Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.operators.activity import MONEY_SUM, known_players
-from playerpulse.session import join_path, read_if_written
+from playerpulse.session import read_if_written
 
 TOTALS_SCHEMA = ("player_id string, first_play_date timestamp_ntz, last_play_date timestamp_ntz, "
                  "num_plays bigint, total_stake decimal(28,2), total_prize decimal(28,2)")
-COMMITS_SCHEMA = "version long, batch_key string, folder string"
-
-
-def batch_totals(plays: DataFrame) -> DataFrame:
-    """Per-player totals of one batch of cleaned plays."""
-    return known_players(plays).groupBy("player_id").agg(
-        F.min("timestamp").alias("first_play_date"),
-        F.max("timestamp").alias("last_play_date"),
-        F.count(F.lit(1)).alias("num_plays"),
-        F.sum("stake").cast(MONEY_SUM).alias("total_stake"),
-        F.sum("prize").cast(MONEY_SUM).alias("total_prize"))
-
-
-def _commits(spark: SparkSession, root: str) -> DataFrame:
-    written = read_if_written(spark, join_path(root, "commits"), COMMITS_SCHEMA)
-    return spark.createDataFrame([], COMMITS_SCHEMA) if written is None else written
-
-
-def _new_folder(root: str, version: int) -> str:
-    return join_path(root, "versions", f"v{version:08d}-{uuid.uuid4().hex[:8]}")
-
-
-def _commit_rows(spark: SparkSession, root: str) -> list:
-    """All commits; one small row per merged batch."""
-    return _commits(spark, root).collect()
-
 
-def current_version(spark: SparkSession, root: str) -> int:
-    """Latest committed version, 0 for an empty table."""
-    return max((r["version"] for r in _commit_rows(spark, root)), default=0)
 
+def add_batches(plays: DataFrame, root: str, batch: str = "batch") -> None:
+    """Fold cleaned plays to totals per batch and player; the ``batch`` column names each play's batch."""
+    totals = known_players(plays).groupBy(F.col(batch).cast("string").alias("batch"), "player_id").agg(
+        F.min("timestamp").alias("first_play_date"), F.max("timestamp").alias("last_play_date"), F.count(F.lit(1)).alias("num_plays"),
+        F.sum("stake").cast(MONEY_SUM).alias("total_stake"), F.sum("prize").cast(MONEY_SUM).alias("total_prize"))
+    totals.withColumn("attempt", F.lit(time.time_ns())).write.partitionBy("batch", "attempt").mode("append").parquet(root)
 
-def _folder_of(commits: list, version: int) -> str | None:
-    return next((r["folder"] for r in commits if r["version"] == version), None)
 
-
-def read_totals(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    """The totals table as of the latest committed merge (or of ``version``)."""
-    commits = _commit_rows(spark, root)
-    version = max((r["version"] for r in commits), default=0) if version is None else version
-    folder = _folder_of(commits, version)
-    if version == 0 or folder is None:
+def read_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One row per player over the newest attempt of every batch."""
+    written = read_if_written(spark, root, f"{TOTALS_SCHEMA}, batch string, attempt long")
+    if written is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(folder)
-
-
-def merge_totals(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Full outer merge by player id of two per-player totals tables."""
-    a, b = current.alias("a"), updates.alias("b")
-    merged = a.join(b, F.col("a.player_id") == F.col("b.player_id"), "full_outer")
-
-    def pick(fn, name):
-        return fn(F.col(f"a.{name}"), F.col(f"b.{name}"))
-
-    def add(name, dtype):
-        return (F.coalesce(F.col(f"a.{name}"), F.lit(0)) + F.coalesce(F.col(f"b.{name}"), F.lit(0))).cast(dtype)
-
-    return merged.select(
-        F.coalesce(F.col("a.player_id"), F.col("b.player_id")).alias("player_id"),
-        pick(lambda x, y: F.least(x, y), "first_play_date").alias("first_play_date"),
-        pick(lambda x, y: F.greatest(x, y), "last_play_date").alias("last_play_date"),
-        add("num_plays", "bigint").alias("num_plays"),
-        add("total_stake", MONEY_SUM).alias("total_stake"),
-        add("total_prize", MONEY_SUM).alias("total_prize"))
-
-
-def merge_batch(spark: SparkSession, plays: DataFrame, root: str, batch_key: str) -> bool:
-    """Merge one batch of cleaned plays into the totals table at ``root``.
-
-    Returns False, changing nothing, when ``batch_key`` was merged before.
-    """
-    commits = _commit_rows(spark, root)
-    if any(r["batch_key"] == batch_key for r in commits):
-        return False
-    version = max((r["version"] for r in commits), default=0)
-    current = _folder_of(commits, version)
-    base = (spark.read.schema(TOTALS_SCHEMA).parquet(current) if current
-            else spark.createDataFrame([], TOTALS_SCHEMA))
-    folder = _new_folder(root, version + 1)
-    merge_totals(base, batch_totals(plays)).write.parquet(folder)
-    commit = spark.range(1).select(F.lit(version + 1).cast("long").alias("version"),
-                                   F.lit(batch_key).alias("batch_key"), F.lit(folder).alias("folder"))
-    commit.write.mode("append").parquet(join_path(root, "commits"))
-    return True
+    # Partition values only: no file is read for these.
+    newest = written.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return written.join(newest, ["batch", "attempt"], "left_semi").groupBy("player_id").agg(
+        F.min("first_play_date").alias("first_play_date"), F.max("last_play_date").alias("last_play_date"), F.sum("num_plays").alias("num_plays"),
+        F.sum("total_stake").cast(MONEY_SUM).alias("total_stake"), F.sum("total_prize").cast(MONEY_SUM).alias("total_prize"))

@@ -17,6 +17,8 @@ GAME_TICKETS = "game_tickets"
 WALLET_TXNS = "wallet_txns"
 UPLOAD_LINES = "upload_lines"
 PLAYER_PROFILES = "player_profiles"
+ACCOUNT_CLOSURES = "account_closures"
+DRAWS = "draws"
 
 GAME_TICKETS_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampNTZType()),
@@ -65,3 +67,11 @@ def upload_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PLAYER_PROFILES)
+
+
+def account_closures(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, ACCOUNT_CLOSURES)
+
+
+def draws(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, DRAWS)

@@ -44,7 +44,7 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-def duck_views(folder: str, tables=("game_tickets", "wallet_txns", "upload_lines", "player_profiles")):
+def duck_views(folder: str, tables=("game_tickets", "wallet_txns", "upload_lines", "player_profiles", "account_closures", "draws")):
     con = duckdb.connect()
     for t in tables:
         path = os.path.join(folder, f"{t}.parquet")
@@ -58,7 +58,7 @@ def duck_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from playerpulse.operators import activity, cleaning, cohorts, kpis, recency, wallet
+from playerpulse.operators import activity, cleaning, cohorts, draws, kpis, lapses, recency, wallet
 from playerpulse.plans import batch, features
 from tests.conftest import assert_same_rows, data_root, duck_frame
 
@@ -51,6 +51,10 @@ CASES = [
     ("top_games_by_revenue", batch.run_top_games_by_revenue, kpis.TOP_GAMES_BY_REVENUE_SQL),
     ("top_games_by_plays", batch.run_top_games_by_plays, kpis.TOP_GAMES_BY_PLAYS_SQL),
     ("preview_rows", batch.run_preview_rows, kpis.PREVIEW_ROWS_SQL),
+    ("preview_wallet_rows", batch.run_preview_wallet_rows, kpis.PREVIEW_WALLET_ROWS_SQL),
+    ("draw_payouts", batch.run_draw_payouts, draws.DRAW_PAYOUTS_SQL),
+    ("player_lapses", batch.run_player_lapses, lapses.PLAYER_LAPSES_SQL),
+    ("churn_rule_backtest", batch.run_churn_rule_backtest, lapses.CHURN_RULE_BACKTEST_SQL),
     ("retention_cohorts", batch.run_retention_cohorts, cohorts.RETENTION_COHORTS_SQL),
 ]
 

@@ -1,4 +1,4 @@
-"""Per-day merge of player totals: inserts, updates, idempotent reprocessing.
+"""Totals per player over daily batches: new and known players, and batches processed again.
 
 Players and amounts are made up for the test.
 """
@@ -10,15 +10,15 @@ import os
 import tempfile
 from decimal import Decimal
 
-from playerpulse.plans.upsert import batch_totals, merge_batch, read_totals
+from playerpulse.plans.upsert import add_batches, read_totals
 
 SCHEMA = ("timestamp timestamp_ntz, player_id string, stake decimal(18,2), prize decimal(18,2), "
-          "ticket_status string, access_channel string, game string")
+          "ticket_status string, access_channel string, game string, batch string")
 
 
-def _plays(spark, rows):
+def _plays(spark, batch, rows):
     return spark.createDataFrame(
-        [(dt.datetime.fromisoformat(t), p, Decimal(s), Decimal(z), "PLAYED", "WEB", "KENO") for t, p, s, z in rows],
+        [(dt.datetime.fromisoformat(t), p, Decimal(s), Decimal(z), "PLAYED", "WEB", "KENO", batch) for t, p, s, z in rows],
         SCHEMA)
 
 
@@ -26,15 +26,14 @@ DAY1 = [("2025-04-01 10:00:00", "A", 100, 0), ("2025-04-01 11:00:00", "B", 50, 2
 DAY2 = [("2025-03-30 08:00:00", "A", 10, 0), ("2025-04-02 09:00:00", "C", 70, 0), ("2025-04-02 09:00:00", "C", 70, 0)]
 
 
-def test_merge_inserts_updates_and_ignores_reprocessing(spark):
+def test_totals_grow_by_batch_and_a_repeated_batch_changes_nothing(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="upsert-test-"), "totals")
-    assert merge_batch(spark, _plays(spark, DAY1), root, "2025-04-01")
-    assert merge_batch(spark, _plays(spark, DAY2), root, "2025-04-02")
-    before = sorted(tuple(r) for r in read_totals(spark, root).collect())
-    assert not merge_batch(spark, _plays(spark, DAY2), root, "2025-04-02")
-    after = sorted(tuple(r) for r in read_totals(spark, root).collect())
-    assert before == after
-    full = sorted(tuple(r) for r in batch_totals(_plays(spark, DAY1 + DAY2)).collect())
-    assert after == full
-    a = {r[0]: r for r in after}["A"]
-    assert (a[1], a[2], a[3], a[4]) == (dt.datetime(2025, 3, 30, 8), dt.datetime(2025, 4, 1, 10), 2, Decimal("110.00"))
+    assert read_totals(spark, root).collect() == []
+    add_batches(_plays(spark, "2025-04-01", DAY1), root)
+    assert {r["player_id"]: r["num_plays"] for r in read_totals(spark, root).collect()} == {"A": 1, "B": 1}
+    for _ in range(2):
+        add_batches(_plays(spark, "2025-04-02", DAY2), root)
+        assert {tuple(r) for r in read_totals(spark, root).collect()} == {
+            ("A", dt.datetime(2025, 3, 30, 8), dt.datetime(2025, 4, 1, 10), 2, Decimal("110.00"), Decimal("0.00")),
+            ("B", dt.datetime(2025, 4, 1, 11), dt.datetime(2025, 4, 1, 11), 1, Decimal("50.00"), Decimal("20.00")),
+            ("C", dt.datetime(2025, 4, 2, 9), dt.datetime(2025, 4, 2, 9), 2, Decimal("140.00"), Decimal("0.00"))}
