@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.operators import kpis
-from playerpulse.session import join_path
+from playerpulse.session import join_path, materialize
 from playerpulse.sources.sinks import stage_table
-from playerpulse.sources.uploads import ingest_lines, read_upload_files, route_upload_files
+from playerpulse.sources.uploads import ingest_lines, ingest_rows, read_upload_files, route_upload_files, row_headers
+from playerpulse.sources.workbooks import sheets_as_sources, try_scan_workbooks
 
 ROW_SCHEMAS = {
     "game": ("file_name string, timestamp timestamp_ntz, player_id string, stake decimal(18,2), "
@@ -51,6 +52,9 @@ def ingest_kind(spark: SparkSession, routing: DataFrame, kind: str, out_dir: str
                 "failed_files": spark.createDataFrame([], "file_name string, reason string"),
                 "rejected_lines": spark.createDataFrame([], "file_name string, line_no bigint, line string")}
     result = ingest_lines(read_upload_files(spark, paths), kind, day_first)
+    empty_files = routing.where((F.col("kind") == kind) & (F.col("reader") == "csv")).select("file_name").join(
+        result["loaded_files"].unionByName(result["failed_files"].select("file_name")), "file_name", "left_anti")
+    result["failed_files"] = result["failed_files"].unionByName(empty_files.withColumn("reason", F.lit("empty file")))
     return {
         "rows": stage_table(result["rows"], table),
         "failed_files": stage_table(result["failed_files"], join_path(reports, "failed_files")),
@@ -93,6 +97,55 @@ def upload_clean_kpis(spark: SparkSession, folder: str, out_dir: str, day_first:
     routing = stage_table(route_folder(spark, folder), join_path(out_dir, "reports", "routing"))
     plays = ingest_kind(spark, routing, "game", out_dir, day_first)["rows"]
     wallet = ingest_kind(spark, routing, "wallet", out_dir, day_first)["rows"]
+    return write_kpis(plays, wallet, out_dir)
+
+
+def write_kpis(plays: DataFrame, wallet: DataFrame, out_dir: str) -> DataFrame:
+    """Write every KPI table below ``<out_dir>/kpis``; returns the headline totals."""
     for name, build in KPI_TABLES.items():
         stage_table(build(plays, wallet), join_path(out_dir, "kpis", name))
     return stage_table(kpis.kpi_totals(plays, wallet), join_path(out_dir, "kpis", "kpi_totals"))
+
+
+def _ingest_formats(spark: SparkSession, routing: DataFrame, kind: str, day_first: bool) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, names of loaded files) of every CSV file and workbook of one kind."""
+    paths = {r["reader"]: r["paths"] for r in routing.where(F.col("kind") == kind).groupBy("reader").agg(F.collect_list("path").alias("paths")).collect()}
+    rows, loaded = spark.createDataFrame([], ROW_SCHEMAS[kind]), spark.createDataFrame([], "file_name string")
+    if "csv" in paths:
+        found = ingest_lines(read_upload_files(spark, paths["csv"]), kind, day_first)
+        rows, loaded = rows.unionByName(found["rows"]), loaded.unionByName(found["loaded_files"])
+    if "excel" in paths:
+        # Sheets are sources of their own, under the name of their book and sheet.
+        sheets = materialize(try_scan_workbooks(spark, paths["excel"]).where("error IS NULL"))
+        sources = sheets_as_sources(sheets)
+        found = ingest_rows(sources, row_headers(sources), kind, day_first)
+        books = sheets.select(F.concat_ws("!", "file_name", "sheet_name").alias("source"), F.col("file_name").alias("book")).distinct()
+
+        def by_book(table: DataFrame) -> DataFrame:
+            return table.withColumnRenamed("file_name", "source").join(books, "source").drop("source").withColumnRenamed("book", "file_name")
+
+        rows, loaded = rows.unionByName(by_book(found["rows"])), loaded.unionByName(by_book(found["loaded_files"]).distinct())
+    return rows, loaded
+
+
+def ingest_mixed_folder(spark: SparkSession, folder: str, out_dir: str, day_first: bool = False) -> DataFrame:
+    """Load a folder of CSV files and workbooks into the plays, wallet and KPI tables; returns what became of each file.
+
+    A file that cannot be read, or has no player id column, is reported as
+    ``failed`` and stops no other.
+    """
+    routing = materialize(route_folder(spark, folder))
+    tables, loaded, amounts = {}, [], []
+    for kind, amount in (("game", "stake"), ("wallet", "amount")):
+        rows, files = _ingest_formats(spark, routing, kind, day_first)
+        tables[kind] = stage_table(rows, join_path(out_dir, TABLE_NAMES[kind]))
+        loaded.append(files)
+        amounts.append(tables[kind].groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded"), F.sum(amount).alias("total_amount")))
+    write_kpis(tables["game"], tables["wallet"], out_dir)
+    files = routing.join(loaded[0].unionByName(loaded[1]).withColumn("loaded", F.lit(True)), "file_name", "left").join(
+        amounts[0].unionByName(amounts[1]), "file_name", "left")
+    status = F.when(F.col("kind") == "unrecognised", "unrecognised").when(F.col("reader") == "unsupported", "unsupported") \
+        .when(F.col("loaded"), "loaded").otherwise("failed")
+    return stage_table(files.select(
+        "file_name", "kind", "reader", status.alias("status"), F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+        F.coalesce("total_amount", F.lit(0)).cast("decimal(28,2)").alias("total_amount")), join_path(out_dir, "reports", "files"))
