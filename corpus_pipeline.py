@@ -13,11 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.llm import byte_bpe, exact_dedup, jobs, mixing, near_dedup, toxicity
-from playerpulse.session import work_dir
+from playerpulse.session import limit_batches, work_dir
+
+# Documents can be long; so many of them take little memory on either side of a Python worker.
+BATCH_ROWS = 1000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier calls toxic go; a document without text stays."""
+    limit_batches(spark, BATCH_ROWS)
     return docs.where(toxicity.chance("text", jobs.toxicity_model(spark, sf_dir)) < 0.5)
 
 
@@ -28,6 +32,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies stays."""
+    limit_batches(spark, BATCH_ROWS)
     return near_dedup.drop_near_copies(docs)
 
 
@@ -38,6 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids."""
+    limit_batches(spark, BATCH_ROWS)
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANK_FILE))
     return byte_bpe.encode_documents(docs, ranks)
 

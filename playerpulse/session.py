@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -100,6 +101,13 @@ def materialize(df):
         spark.conf.set(FREE_SHUFFLES_CONF, before)
 
 
+def limit_batches(spark: SparkSession, rows: int) -> None:
+    """Hand Python workers at most so many rows at once from now on in this session, for tables with long texts."""
+    now = int(spark.conf.get(BATCH_ROWS_CONF))
+    if now <= 0 or now > rows:
+        spark.conf.set(BATCH_ROWS_CONF, str(rows))
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/playerpulse/{name}-{uuid.uuid4().hex[:12]}"
