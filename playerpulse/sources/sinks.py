@@ -44,8 +44,9 @@ def export_csv(df: DataFrame, path: str) -> str:
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read files written by ``export_csv`` back with the original column types."""
+    """Read files written by ``export_csv`` back with the original column types, line breaks in texts included."""
     return (spark.read.schema(schema)
+            .option("multiLine", True)
             .option("header", True)
             .option("encoding", "UTF-8")
             .option("escape", '"')

@@ -35,3 +35,10 @@ def test_csv_export_round_trip(spark):
     headers = [open(os.path.join(folder, f), encoding="utf-8").readline().strip()
                for f in os.listdir(folder) if f.endswith(".csv")]
     assert headers and all(h == "player_id,last_play_date,num_plays,total_stake,note" for h in headers)
+
+
+def test_line_breaks_in_texts_survive_the_export(spark, tmp_path):
+    rows = [(1, "a\nb"), (2, "\n"), (3, "x,\"y\"\n"), (4, None), (5, ""), (6, "plain")]
+    table = spark.createDataFrame(rows, "n int, text string")
+    folder = export_csv(table, str(tmp_path / "out"))
+    assert sorted(map(tuple, read_exported_csv(spark, folder, table.schema).collect())) == rows
