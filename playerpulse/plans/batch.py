@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.operators import activity, cohorts, draws as draw_ops, kpis, lapses, migration, recency, rolling, wallet as wallet_ops
+from playerpulse.operators import (
+    activity, balances, bonuses, cohorts, draws as draw_ops, kpis, lapses, migration, recency, restatements, rolling, snapshots, survival,
+    wallet as wallet_ops,
+)
 from playerpulse.operators.cleaning import clean_plays, clean_wallet
 from playerpulse.plans import features
 from playerpulse.operators.boxplots import exact_quantiles
@@ -232,3 +235,28 @@ def run_rolling_active_players(spark: SparkSession, folder: str, out_dir: str |
 
 def run_preview_wallet_rows(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.preview_wallet_rows(wallet_from(spark, folder))
+
+
+def run_player_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """When each player's recorded money no longer covered their play."""
+    return balances.player_balances(plays_from(spark, folder), wallet_from(spark, folder))
+
+
+def run_bonus_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Play before and after bonuses, by week and kind of player."""
+    return bonuses.bonus_response(plays_from(spark, folder), wallet_from(spark, folder))
+
+
+def run_account_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of accounts still open after so many days, per access channel."""
+    return survival.account_survival(plays_from(spark, folder), account_closures(spark, folder))
+
+
+def run_kpi_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily figures as they stood after each date of arrival."""
+    return restatements.kpi_restatements(clean_plays(game_tickets(spark, folder), "ingested_at"))
+
+
+def run_player_history_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Player features on every Monday, with a later churn label."""
+    return snapshots.player_history_snapshots(plays_from(spark, folder), wallet_from(spark, folder))

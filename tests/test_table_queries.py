@@ -11,7 +11,9 @@ import os
 
 import pytest
 
-from playerpulse.operators import activity, cleaning, cohorts, draws, kpis, lapses, recency, wallet
+from playerpulse.operators import (
+    activity, balances, bonuses, cleaning, cohorts, draws, kpis, lapses, recency, restatements, snapshots, survival, wallet,
+)
 from playerpulse.plans import batch, features
 from tests.conftest import assert_same_rows, data_root, duck_frame
 
@@ -56,6 +58,11 @@ CASES = [
     ("player_lapses", batch.run_player_lapses, lapses.PLAYER_LAPSES_SQL),
     ("churn_rule_backtest", batch.run_churn_rule_backtest, lapses.CHURN_RULE_BACKTEST_SQL),
     ("retention_cohorts", batch.run_retention_cohorts, cohorts.RETENTION_COHORTS_SQL),
+    ("player_balances", batch.run_player_balances, balances.PLAYER_BALANCES_SQL),
+    ("bonus_response", batch.run_bonus_response, bonuses.BONUS_RESPONSE_SQL),
+    ("account_survival", batch.run_account_survival, survival.ACCOUNT_SURVIVAL_SQL),
+    ("kpi_restatements", batch.run_kpi_restatements, restatements.KPI_RESTATEMENTS_SQL),
+    ("player_history_snapshots", batch.run_player_history_snapshots, snapshots.PLAYER_HISTORY_SNAPSHOTS_SQL),
 ]
 
 
