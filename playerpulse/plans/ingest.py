@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.operators import kpis
 from playerpulse.session import join_path, materialize
+from playerpulse.sources.exports import read_ticket_exports
 from playerpulse.sources.sinks import stage_table
 from playerpulse.sources.uploads import ingest_lines, ingest_rows, read_upload_files, route_upload_files, row_headers
 from playerpulse.sources.workbooks import sheets_as_sources, try_scan_workbooks
@@ -73,6 +74,12 @@ def ingest_upload_folder(spark: SparkSession, folder: str, kind: str, out_dir: s
     return ingest_kind(spark, routing, kind, out_dir, day_first)
 
 
+def load_ticket_exports(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load every ticket export below ``folder`` and write the plays table, replacing the previous one."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path").collect()
+    return stage_table(read_ticket_exports(spark, sorted(f["path"] for f in files)), join_path(out_dir, TABLE_NAMES["game"]))
+
+
 KPI_TABLES = {
     "game_distribution": lambda p, w: kpis.game_distribution(p),
     "wallet_amount_histogram": lambda p, w: kpis.wallet_amount_histogram(w),

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.text import clean_player_id
 from playerpulse.operators import reports
+from playerpulse.operators.contacts import retention_contact_list
 from playerpulse.operators.paging import prediction_page
-from playerpulse.plans import model as churn_model
+from playerpulse.plans import closure_model, model as churn_model
 from playerpulse.plans.batch import plays_from, wallet_from
 from playerpulse.plans.features import player_features
 from playerpulse.session import checkpoint_root, join_path
 from playerpulse.sources.sinks import export_csv, read_exported_csv, stage_table
-from playerpulse.sources.tables import player_profiles
+from playerpulse.sources.tables import account_closures, player_profiles
 
 log = logging.getLogger(__name__)
 
@@ -154,3 +155,17 @@ def run_prediction_page(spark: SparkSession, folder: str) -> DataFrame:
     """First review page: players predicted to churn, most likely first."""
     scored = scored_players(spark, folder)
     return prediction_page(scored, where=F.col("prediction") == 1, order_by=[F.desc("prediction_proba")])
+
+
+def run_retention_contact_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every player, then list and export those worth winning back, most valuable first."""
+    contacts = retention_contact_list(scored_players(spark, folder), account_closures(spark, folder))
+    exported = export_csv(contacts, join_path(data_home(spark, folder), "exports", "retention_contacts"))
+    return read_exported_csv(spark, exported, contacts.schema)
+
+
+def run_closure_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn from real closures who will close their account, save the model and test it on a later period."""
+    risks = closure_model.closure_risk(spark, plays_from(spark, folder), wallet_from(spark, folder), account_closures(spark, folder),
+                                       join_path(data_home(spark, folder), "models", "closure_model"))
+    return stage_table(risks, join_path(data_home(spark, folder), "closure_risks"))
