@@ -34,18 +34,18 @@ def draw_payouts(plays: DataFrame, draws: DataFrame) -> DataFrame:
     hour = F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour")
     closings = draws.where("game IS NOT NULL AND sales_close_at IS NOT NULL").select("game", F.col("sales_close_at").alias("time"), "draw_id")
     sold = plays.select("game", F.col("timestamp").alias("time"), "player_id", "stake", "prize")
-    # At equal times plays come first, then draws by id.
+    # Read from the latest time back, so that each row only adds to what its successors found. At equal times draws by falling id come first, then plays.
     line = sold.unionByName(closings, allowMissingColumns=True).select("*", hour)
-    following = Window.partitionBy("game", "hour").orderBy("time", F.asc_nulls_first("draw_id")).rowsBetween(0, Window.unboundedFollowing)
-    taken = line.withColumn("next", F.first("draw_id", ignorenulls=True).over(following)).where(F.col("draw_id").isNull())
+    following = Window.partitionBy("game", "hour").orderBy(F.desc("time"), F.desc_nulls_last("draw_id")).rowsBetween(Window.unboundedPreceding, 0)
+    taken = line.withColumn("next", F.last("draw_id", ignorenulls=True).over(following)).where(F.col("draw_id").isNull())
     totals = [F.sum(c).alias(c) for c in ("num_plays", "stake", "prize")]
     folded = taken.groupBy("game", "hour", "next", "player_id").agg(F.count(F.lit(1)).alias("num_plays"), *totals[1:])
 
     # Hours, not plays, look for the first draw of a later hour.
     firsts = closings.select("*", hour).groupBy("game", "hour").agg(F.min(F.struct("time", "draw_id"))["draw_id"].alias("first"))
-    later = Window.partitionBy("game").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("game").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     hours = folded.select("game", "hour").distinct().join(firsts, ["game", "hour"], "full")
-    carried = hours.select("game", "hour", F.first("first", ignorenulls=True).over(later).alias("carried"))
+    carried = hours.select("game", "hour", F.last("first", ignorenulls=True).over(later).alias("carried"))
     placed = folded.join(carried, ["game", "hour"], "left").withColumn("draw_id", F.coalesce("next", "carried"))
     per_draw = placed.groupBy("draw_id", "player_id").agg(*totals).groupBy("draw_id").agg(
         F.count("player_id").alias("num_players"), *totals)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ def test_plays_take_the_next_draw_of_their_game(spark):
     assert found == {1: (3, 2, 0.5), 2: (0, 0, 0.0), 3: (3, 1, 0.5), 4: (0, 0, 0.0), 5: (0, 0, 0.0), 6: (0, 0, 0.0), None: (3, 1, 0.5)}
 
 
+def test_a_busy_hour_takes_time_in_proportion_to_its_plays(spark):
+    plays = spark.range(200_000).select(
+        (F.lit(START) + F.make_dt_interval(secs=F.col("id") / 100)).cast("timestamp_ntz").alias("timestamp"), F.col("id").cast("string").alias("player_id"),
+        F.lit(2).cast("decimal(18,2)").alias("stake"), F.lit(1).cast("decimal(18,2)").alias("prize"), F.lit("A").alias("game"))
+    table = spark.createDataFrame([(1, "A", START + dt.timedelta(hours=9))], "draw_id long, game string, sales_close_at timestamp_ntz")
+    begun = time.monotonic()
+    row, = draws.draw_payouts(plays, table).collect()
+    assert (row["draw_id"], row["num_plays"], row["num_players"]) == (1, 200_000, 200_000)
+    # Comparing each play with all later ones of its hour would take minutes.
+    assert time.monotonic() - begun < 60
+
+
 def test_a_very_active_player_is_folded_before_gaps_are_sought(spark):
     # Two plays an hour for ten days, then nothing for nine days, then one more play.
     busy = [(h / 2, "busy", "A") for h in range(480)] + [(239.5 + 24 * 9, "busy", "A")]
