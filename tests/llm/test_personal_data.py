@@ -7,8 +7,9 @@ import re
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from playerpulse.llm.personal_data import KINDS, Selector, find_personal_data
+from playerpulse.llm.personal_data import KINDS, Selector, find_personal_data, train_selector
 
 # Accepts every format, so that rules and overlaps decide.
 BY_RULE = Selector([(1.0, 0.0)], {}, {"card": 0.0, "phone": 0.0})
@@ -76,3 +77,12 @@ def test_a_hundred_thousand_numbers_in_one_text(spark):
     assert time.monotonic() - began < 90
     assert len(rows[1]["phone"]) == 25_000 and not rows[1]["added_phone"]
     assert {kind: [(s["start"], s["end"]) for s in rows[0][kind]] for kind in KINDS} == _base(texts[0])
+
+
+def test_every_text_is_learnt_from(spark):
+    # Only texts with a high hash of their id hold numbers, and there are over 20,000 without.
+    key = F.xxhash64("doc_id")
+    number = F.when(key % 2 == 0, "card 4539 1488 0343 6467").otherwise("call +1 (826) 555-4081")
+    docs = spark.range(44_000).withColumnRenamed("id", "doc_id").select("doc_id", F.when(key > 0, number).alias("text"))
+    selector = train_selector(docs)
+    assert set(selector.thresholds) == set(selector.with_rule) == {"card", "phone"}
