@@ -22,9 +22,8 @@ def _sentences(rng, count):
 
 @pytest.fixture
 def all_words_by_table(monkeypatch):
-    """So few words at hand that most counts come from the table; everything is learnt from."""
+    """So few words at hand that most counts come from the table."""
     monkeypatch.setattr(language_model, "KNOWN_WORDS", 12)
-    monkeypatch.setattr(language_model, "TRAINING_SHARE", 1)
 
 
 def test_counts_and_held_out_texts(spark, all_words_by_table):
@@ -43,6 +42,14 @@ def test_counts_and_held_out_texts(spark, all_words_by_table):
     assert sum(r["score"] for r in rows if r["doc_id"] < 40) > 0.8 * sum(r["base_score"] for r in rows if r["doc_id"] < 40)
 
 
+def test_the_network_learns_from_every_text(spark):
+    # Each text has words of its own, which always follow each other in the same order.
+    texts = [" ".join(f"{a}{i}" for _ in range(40) for a in "pqrs") for i in range(12)]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts * 120], "text string"))
+    rows = language_model.score(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model).collect()
+    assert len(rows) == 12 and all(r["score"] > 0.8 * r["base_score"] for r in rows), [r["score"] / r["base_score"] for r in rows]
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     model = language_model.train(nothing)
