@@ -10,6 +10,8 @@ scalar over a per-player table reads that table from a checkpoint.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,15 @@ def recency_churn(plays: DataFrame) -> DataFrame:
                        churn_label(days).alias("churned"))
 
 
+def active_players(plays: DataFrame, latest: datetime.datetime | None) -> DataFrame:
+    """The players whom ``recency_churn`` does not call churned, given the latest play time.
+
+    Only plays of the last days are read, since any of them keeps a player from being churned.
+    """
+    idle_since = None if latest is None else latest - datetime.timedelta(days=CHURN_IDLE_DAYS + 1)
+    return known_players(plays).where(F.col("timestamp") > F.lit(idle_since).cast("timestamp_ntz")).select("player_id").distinct()
+
+
 def tenure_days(plays: DataFrame) -> DataFrame:
     """Whole 24-hour periods from a player's first to last play."""
     span = known_players(plays).groupBy("player_id").agg(

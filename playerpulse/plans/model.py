@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerpulse.functions.text import quoted
-from playerpulse.operators.recency import recency_churn
+from playerpulse.operators.recency import active_players
 from playerpulse.operators.wallet import pivot_columns, wallet_actions
 from playerpulse.plans.features import player_base
 from playerpulse.session import join_path, materialize
@@ -91,25 +91,23 @@ def align_features(df: DataFrame, names: list[str]) -> tuple[DataFrame, list[str
     return df.withColumns(dict(zip(names, values))), missing
 
 
-def default_cutoff(plays: DataFrame) -> datetime.datetime | None:
-    """Latest play minus CUTOFF_DAYS, read as one value."""
-    latest = plays.agg(F.max("timestamp")).first()[0]
-    return None if latest is None else latest - datetime.timedelta(days=CUTOFF_DAYS)
-
-
 def cutoff_training_set(plays: DataFrame, wallet: DataFrame, cutoff: datetime.datetime | None = None,
                         actions: list[str] | None = None) -> DataFrame:
     """Features as of the cutoff for players with a play by then, plus the later label.
 
-    The cutoff is a literal, so the time filters reach the scans.
+    The cutoff defaults to the latest play minus CUTOFF_DAYS. Both times are
+    literals, so the time filters reach the scans.
     """
     actions = list(actions) if actions is not None else wallet_actions(wallet)
-    c = F.lit(cutoff if cutoff is not None else default_cutoff(plays)).cast("timestamp_ntz")
+    latest = plays.agg(F.max("timestamp")).first()[0]
+    if cutoff is None and latest is not None:
+        cutoff = latest - datetime.timedelta(days=CUTOFF_DAYS)
+    c = F.lit(cutoff).cast("timestamp_ntz")
     early_plays = plays.where(F.col("timestamp") <= c)
     early_wallet = wallet.where(F.col("timestamp") <= c)
     feats = player_base(early_plays, early_wallet, actions, as_of=c)
-    label = recency_churn(plays).select("player_id", F.col("churned").alias("label"))
-    return feats.join(label, "player_id")
+    active = active_players(plays, latest).withColumn("label", F.lit(0))
+    return feats.join(active, "player_id", "left").withColumn("label", F.coalesce("label", F.lit(1)))
 
 
 def fit_churn_model(training: DataFrame, names: list[str]) -> PipelineModel:
@@ -161,7 +159,8 @@ def train_churn_model(spark: SparkSession, plays: DataFrame, wallet: DataFrame,
     """
     actions = wallet_actions(wallet)
     names = model_features(actions)
-    data = materialize(cutoff_training_set(plays, wallet, cutoff, actions))
+    # Without the favourite channel and other columns that the model does not read, Spark leaves out the work behind them.
+    data = materialize(cutoff_training_set(plays, wallet, cutoff, actions).select("player_id", "label", *map(quoted, names)))
     aligned, _ = align_features(data, names)
     train = aligned.where(is_training_player(F.col("player_id")))
     model = fit_churn_model(train, names)
