@@ -10,6 +10,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+from playerpulse.plans import upsert
 from playerpulse.plans.upsert import add_batches, read_totals
 
 SCHEMA = ("timestamp timestamp_ntz, player_id string, stake decimal(18,2), prize decimal(18,2), "
@@ -37,3 +38,19 @@ def test_totals_grow_by_batch_and_a_repeated_batch_changes_nothing(spark):
             ("A", dt.datetime(2025, 3, 30, 8), dt.datetime(2025, 4, 1, 10), 2, Decimal("110.00"), Decimal("0.00")),
             ("B", dt.datetime(2025, 4, 1, 11), dt.datetime(2025, 4, 1, 11), 1, Decimal("50.00"), Decimal("20.00")),
             ("C", dt.datetime(2025, 4, 2, 9), dt.datetime(2025, 4, 2, 9), 2, Decimal("140.00"), Decimal("0.00"))}
+
+
+def test_more_plays_are_written_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "PLAYS_PER_TASK", 20)
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    root = os.path.join(tempfile.mkdtemp(prefix="upsert-test-"), "totals")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        add_batches(_plays(spark, "2025-04-01", [("2025-04-01 10:00:00", f"P{i}", 1, 0) for i in range(200)]), root)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(spark.read.parquet(root).inputFiles()) > 2 and read_totals(spark, root).count() == 200
