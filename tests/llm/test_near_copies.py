@@ -33,3 +33,11 @@ def test_links_around_the_threshold_match_all_pairs(spark):
                 words[rng.randrange(len(words))] = f"new{rng.randrange(500)}"
     found = near_dedup.find_near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == _components(texts)
+
+
+def test_only_compared_documents_give_bitmaps(spark):
+    # Made-up sets: three documents, one of them placed by two tasks; only two are compared.
+    placed = spark.createDataFrame([(1, 5, [1]), (2, 6, [2]), (2, 6, [2]), (3, 7, [3]), (2, 6, None)], "node long, size int, bitmap array<long>")
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    found = near_dedup._bitmaps_of(placed, pairs).orderBy("node").collect()
+    assert [tuple(r) for r in found] == [(1, 5, [1]), (2, 6, [2])]
