@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -45,3 +46,22 @@ def test_decoding_returns_the_text(spark, ranks):
     decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
     assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in decoded.collect()} == {i: t or "" for i, t in enumerate(_texts())}
     assert byte_bpe.encode_documents(docs.limit(0), ranks).collect() == []
+
+
+def test_documents_leave_before_their_block_was_read_to_its_end():
+    # A made-up block of one word with the ids 7 and 8, and texts that repeat it.
+    checksum, pack = byte_bpe._checksum({"word": 0}), byte_bpe._pack
+    word = {"block": 1, "is_text": False, "checksum": checksum, "doc_id": None, "places": pack([0]), "lengths": pack([2]), "ids": pack([7, 8])}
+    text = {"block": 1, "is_text": True, "checksum": checksum, "doc_id": 2**60 + 1, "places": pack([0, 0]), "lengths": None, "ids": None}
+    read = []
+
+    def batches():
+        for rows in ([word, text], [text, text]):
+            read.append(len(rows))
+            yield pa.RecordBatch.from_pylist(rows)
+
+    found = byte_bpe._reassemble(batches(), None)
+    assert next(found).to_pylist() == [{"doc_id": 2**60 + 1, "n_tokens": 4, "token_ids": np.array([7, 8, 7, 8], "<u4").tobytes()}]
+    assert read == [2] and next(found).num_rows == 2
+    with pytest.raises(RuntimeError, match="other partitions"):
+        list(byte_bpe._reassemble(iter([pa.RecordBatch.from_pylist([word])]), None))
