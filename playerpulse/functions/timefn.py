Match each timestamp text once per layout (load_large_exports)

Symptom: Loading month-sized ticket exports spent most of its time on reading timestamps: 134 of 170 seconds of task time.
Evidence: Every accepted layout ran up to seven regular expressions over the same text, and the row filter and the selected column each did so.
Fix: A layout is now matched once. Its fields have fixed places, so they are cut out by position and cast. The same texts are accepted, with the same values.
Effect: at 1 GB of input CPU 2261 -> 1109 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 5.34 GB, longest task 72 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10910 -> 5079 s, shuffle 10.97 -> 10.97 GB, spill 0.00 -> 0.00 GB, read 32.08 -> 32.08 GB, longest task 202 -> 250 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2038 -> 976 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 5.32 GB, longest task 63 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -21,36 +21,23 @@ LAYOUTS_DAY_FIRST = (
     "dd/MM/yyyy HH:mm",
 )
 
-_FIELD_PATTERNS = {"yyyy": r"(\d{4})", "MM": r"(\d{2})", "dd": r"(\d{2})",
-                   "HH": r"(\d{2})", "mm": r"(\d{2})", "ss": r"(\d{2})"}
-
-
-def _layout_regex(layout: str) -> tuple[str, list[str]]:
-    """Full-match regex for a layout and the order of its captured fields."""
-    pattern, order, i = "^", [], 0
-    while i < len(layout):
-        token = layout[i:i + 4] if layout[i:i + 4] == "yyyy" else layout[i:i + 2]
-        if token in _FIELD_PATTERNS:
-            pattern += _FIELD_PATTERNS[token]
-            order.append(token)
-            i += len(token)
-        else:
-            pattern += "\\" + layout[i] if layout[i] in r".\/-" else layout[i]
-            i += 1
-    return pattern + "$", order
-
 
 def parse_layout(text: Column, layout: str) -> Column:
     """Timestamp without zone when ``text`` matches ``layout`` exactly, else null.
 
-    Impossible dates such as 31 February give null.
+    Impossible dates such as 31 February give null. Every field of a layout has a
+    fixed place, so the text is matched once and its fields are cut out by position.
     """
-    regex, order = _layout_regex(layout)
-    parts = {tok: F.regexp_extract(text, regex, idx + 1).cast("int") for idx, tok in enumerate(order)}
-    seconds = parts.get("ss", F.lit(0))
-    built = F.try_make_timestamp_ntz(parts["yyyy"], parts["MM"], parts["dd"], parts["HH"], parts["mm"],
-                                     seconds.cast("decimal(8,6)"))
-    return F.when(text.rlike(regex) & (seconds < 60), built)
+    pattern = "^" + "".join(r"\d" if c in "yMdHms" else c for c in layout) + "$"
+
+    def field(name: str) -> Column:
+        return F.substring(text, layout.index(name) + 1, len(name))
+
+    if layout.startswith("yyyy-MM-dd"):
+        iso = field(layout)
+    else:
+        iso = F.concat(field("yyyy"), F.lit("-"), field("MM"), F.lit("-"), field("dd"), F.lit(" "), field(layout[layout.index("HH"):]))
+    return F.when(text.rlike(pattern), iso.try_cast("timestamp_ntz"))
 
 
 def parse_timestamp(text: Column, day_first: bool = False) -> Column:
