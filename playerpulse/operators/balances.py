@@ -1,8 +1,9 @@
 """Running totals per player over time, and the balances that a player's money adds up to.
 
-A running total needs a player's events in time order. One account can hold a
-large share of all events, so the order is only made within an hour; what came
-before is added from sums per hour, which fold in every map task.
+A running total needs a player's events in time order, which one task makes for
+all events of a player. One account can hold a large share of all events, so for
+the few busiest players the order is only made within an hour; what came before
+is added from sums per hour, which fold in every map task.
 """
 
 from __future__ import annotations
@@ -17,8 +18,21 @@ from playerpulse.operators.wallet import action_key
 from playerpulse.functions.text import UNICODE_WHITESPACE_SQL as WS
 
 
+# A task orders that many events of one player within a megabyte.
+BUSY_EVENTS = 10_000
+# Busy players looked for, per shuffle partition. Any other player has less than a tenth of an average partition.
+BUSY_PER_PARTITION = 10
+
+
 def _hour() -> Column:
-    return F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour")
+    return F.date_trunc("hour", "timestamp").cast("timestamp_ntz")
+
+
+def busy_players(events: DataFrame) -> DataFrame:
+    """Players with more events than one task should order: a short list, however many events there are."""
+    most = BUSY_PER_PARTITION * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = events.groupBy("player_id").agg(F.count(F.lit(1)).alias("events")).where(F.col("events") > BUSY_EVENTS)
+    return counts.orderBy(F.desc("events"), "player_id").limit(most).select("player_id")
 
 
 def running_totals(events: DataFrame, columns: list[str]) -> DataFrame:
@@ -26,14 +40,17 @@ def running_totals(events: DataFrame, columns: list[str]) -> DataFrame:
 
     Needs player_id and timestamp, neither of them null. Events of one instant get the same totals.
     """
-    timed = events.select("*", _hour())
+    busy = F.broadcast(busy_players(events).withColumn("busy", F.lit(True)))
+    # Without an hour, all events of a player are ordered together.
+    timed = events.join(busy, "player_id", "left").withColumn("hour", F.when(F.col("busy"), _hour()))
     earlier = Window.partitionBy("player_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = timed.groupBy("player_id", "hour").agg(*[F.sum(c).alias(c) for c in columns]).select(
-        "player_id", "hour", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in columns])
+    before = timed.where("busy").groupBy("player_id", "hour").agg(*[F.sum(c).alias(c) for c in columns]).select(
+        "player_id", "hour", *[F.sum(c).over(earlier).alias(f"{c}_before") for c in columns])
     # The window's default range takes in all events of an instant.
     within = Window.partitionBy("player_id", "hour").orderBy("timestamp")
-    totals = {c: F.coalesce(F.sum(c).over(within), F.lit(0)) + F.col(f"{c}_before") for c in columns}
-    return timed.join(before, ["player_id", "hour"]).withColumns(totals).select(*events.columns)
+    ordered = timed.withColumns({c: F.coalesce(F.sum(c).over(within), F.lit(0)) for c in columns})
+    totals = {c: F.col(c) + F.coalesce(f"{c}_before", F.lit(0)) for c in columns}
+    return ordered.join(before, ["player_id", "hour"], "left").withColumns(totals).select(*events.columns)
 
 
 def player_balances(plays: DataFrame, wallet: DataFrame) -> DataFrame:
